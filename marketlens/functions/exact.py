@@ -19,6 +19,11 @@ MONEY = "decimal(18,2)"
 _WIDE = "decimal(38,0)"
 
 
+def wide_int(value: int) -> Column:
+    """An integer literal of any size as ``decimal(38,0)``."""
+    return F.lit(str(value)).cast(_WIDE)
+
+
 def money(col: Column | str) -> Column:
     """A money column as exact cents: ``decimal(18,2)``, rounded half away from zero."""
     c = F.col(col) if isinstance(col, str) else col
@@ -40,7 +45,7 @@ def div_round(num: Column, den: Column, places: int) -> Column:
     scale = 10**places
     a = F.abs(num).cast(_WIDE)
     b = F.abs(den).cast(_WIDE)
-    x = a * F.lit(2 * scale).cast(_WIDE) + b
+    x = a * wide_int(2 * scale) + b
     two_b = b * 2
     q = ((x - x % two_b) / two_b).cast(_WIDE)
     sign = F.signum(num) * F.signum(den)

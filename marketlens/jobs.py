@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import sales
+from marketlens.plans import customers, delivery, payments, sales, sellers
 from marketlens.session import configure
 from marketlens.sources.tables import load_parquet
 
@@ -83,3 +83,153 @@ def monthly_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders by number of item lines."""
     return sales.basket_size_distribution(_m(spark, tables_dir))
+
+
+def state_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top customer states by delivered orders."""
+    return customers.state_distribution(_m(spark, tables_dir))
+
+
+def state_distribution_all_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top customer states by orders of any status."""
+    return customers.state_distribution_all_statuses(_m(spark, tables_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of orders per person."""
+    return customers.repeat_purchase_rate(_m(spark, tables_dir))
+
+
+def clv_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer lifetime value by state."""
+    return customers.clv_by_state(_m(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly first-purchase cohort retention."""
+    return customers.cohort_retention(_m(spark, tables_dir))
+
+
+def cohort_retention_wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention with the offset wrapped at twelve months."""
+    return customers.cohort_retention_wrapped(_m(spark, tables_dir))
+
+
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per first-purchase cohort and month."""
+    return customers.cohort_revenue_retention(_m(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People per state in rule-based segments."""
+    return customers.customer_segments(_m(spark, tables_dir))
+
+
+def delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery time statistics and late share."""
+    return delivery.delivery_stats(_m(spark, tables_dir))
+
+
+def delivery_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery time mean, median and 90th percentile."""
+    return delivery.delivery_percentiles(_m(spark, tables_dir))
+
+
+def late_delivery_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top states by late-delivery share."""
+    return delivery.late_delivery_by_state(_m(spark, tables_dir))
+
+
+def monthly_delivery_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery time and late share per purchase month."""
+    return delivery.monthly_delivery_trend(_m(spark, tables_dir))
+
+
+def monthly_delivery_trend_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery trend keyed by month-start timestamp."""
+    return delivery.monthly_delivery_trend_ts(_m(spark, tables_dir))
+
+
+def state_monthly_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery performance per state and month."""
+    return delivery.state_monthly_delivery(_m(spark, tables_dir))
+
+
+def seller_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery speed and lateness per seller."""
+    return delivery.seller_delivery_performance(_m(spark, tables_dir))
+
+
+def payment_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment method usage."""
+    return payments.payment_methods(_m(spark, tables_dir))
+
+
+def payment_methods_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment method usage with normalised shares."""
+    return payments.payment_methods_normalized(_m(spark, tables_dir))
+
+
+def installment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit card payments per number of installments."""
+    return payments.installment_distribution(_m(spark, tables_dir))
+
+
+def high_value_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top orders by payment total above the 90% position."""
+    return payments.high_value_orders(_m(spark, tables_dir))
+
+
+def high_value_orders_interpolated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top orders above the interpolated 90th percentile."""
+    return payments.high_value_orders_interpolated(_m(spark, tables_dir))
+
+
+def payment_item_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payments differ from items plus freight."""
+    return payments.payment_item_reconciliation(_m(spark, tables_dir))
+
+
+def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top sellers by delivered item revenue."""
+    return sellers.top_sellers(_m(spark, tables_dir))
+
+
+def seller_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seller in a rule-based segment."""
+    return sellers.seller_segments(_m(spark, tables_dir))
+
+
+def seller_rank_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller ranks within the main buyer states."""
+    return sellers.seller_rank_by_state(_m(spark, tables_dir))
+
+
+def seller_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller dense ranks within the main buyer states."""
+    return sellers.seller_dense_rank(_m(spark, tables_dir))
+
+
+def seller_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller ranks and revenue shares within the main states."""
+    return sellers.seller_share_by_state(_m(spark, tables_dir))
+
+
+def freight_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with the highest freight-to-price ratio."""
+    return sellers.freight_ratio(_m(spark, tables_dir))
+
+
+def freight_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight ratio per product with its quartile."""
+    return sellers.freight_quartiles(_m(spark, tables_dir))
+
+
+def seller_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered revenue per seller and month."""
+    return sellers.seller_monthly_revenue(_m(spark, tables_dir))
+
+
+def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought together."""
+    return sellers.product_pair_counts(_m(spark, tables_dir))

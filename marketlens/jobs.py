@@ -8,11 +8,18 @@ output under the session's shared work folder (:func:`marketlens.session.work_ro
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import customers, delivery, payments, sales, sellers
-from marketlens.session import configure
-from marketlens.sources.tables import load_parquet
+from marketlens.plans import approx, customers, delivery, facts, headline, payments, quality, sales, sellers, views
+from marketlens.session import configure, work_root
+from marketlens.sources import landing
+from marketlens.sources.export import run_reports
+from marketlens.sources.schema import SCHEMAS
+from marketlens.sources.storage import write_table
+from marketlens.sources.tables import load_landing_lines, load_parquet, load_status_updates, read_table
 
 
 def _m(spark: SparkSession, tables_dir: str):
@@ -20,6 +27,11 @@ def _m(spark: SparkSession, tables_dir: str):
     return load_parquet(spark, tables_dir)
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared work folder."""
+    return os.path.join(work_root(spark), "marketlens", job, uuid.uuid4().hex)
+
+
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline totals over delivered orders and their items."""
     return sales.overview_kpis(_m(spark, tables_dir))
@@ -233,3 +245,130 @@ def seller_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products bought together."""
     return sellers.product_pair_counts(_m(spark, tables_dir))
+
+
+def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated or NULL primary keys of accounts and orders."""
+    return quality.key_violations(_m(spark, tables_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows in each raw table."""
+    configure(spark)
+    names = ["customers", "market_orders", "order_items", "order_payments", "order_status_updates", "orders_landing"]
+    return quality.exact_duplicate_rows({n: read_table(spark, tables_dir, n) for n in names})
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose order or account reference matches nothing."""
+    return quality.orphan_references(_m(spark, tables_dir), load_status_updates(spark, tables_dir))
+
+
+def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late and repeated deliveries of the status change feed."""
+    configure(spark)
+    return quality.late_update_report(load_status_updates(spark, tables_dir))
+
+
+def order_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the order fact table and return it as written."""
+    path = os.path.join(run_dir(spark, "order_fact_table"), "order_facts")
+    write_table(facts.order_fact_table(_m(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def approx_unique_customers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct people per state among delivered orders."""
+    return approx.approx_unique_customers_by_state(_m(spark, tables_dir))
+
+
+def approx_delivery_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of delivery days."""
+    return approx.approx_delivery_percentiles(_m(spark, tables_dir))
+
+
+def approx_order_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated deciles of order payment totals."""
+    return approx.approx_order_total_quantiles(_m(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least 1% of order lines."""
+    return approx.approx_top_products(_m(spark, tables_dir))
+
+
+def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of headline findings."""
+    return headline.headline_metrics(_m(spark, tables_dir))
+
+
+def dashboard_views_keep_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the dashboard views unless present; row counts per view."""
+    return views.dashboard_views_keep_existing(_m(spark, tables_dir))
+
+
+def dashboard_views_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create or replace the dashboard views; row counts per view."""
+    return views.dashboard_views_replace(_m(spark, tables_dir))
+
+
+def conform_marketplace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four tables with their declared schemas; return the typed order lines."""
+    m = _m(spark, tables_dir)
+    out = run_dir(spark, "conform_marketplace_tables")
+    for name, df in zip(SCHEMAS, (m.customers, m.orders, m.order_items, m.order_payments)):
+        write_table(df, os.path.join(out, name))
+    return spark.read.schema(SCHEMAS["order_items"]).parquet(os.path.join(out, "order_items"))
+
+
+def scan_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored orders table with its declared column types."""
+    return _m(spark, tables_dir).orders
+
+
+def ingest_order_files(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Parse the order export lines, write typed orders and rejects, return the typed orders."""
+    configure(spark)
+    out = run_dir(spark, "ingest_order_files")
+    return landing.ingest(load_landing_lines(spark, tables_dir), out, strict=strict)
+
+
+def order_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that fail parsing or validation, with the first reason."""
+    configure(spark)
+    return landing.rejected_lines(landing.classify_lines(load_landing_lines(spark, tables_dir)))
+
+
+EXPORTED_REPORTS = {
+    "overview_kpis": sales.overview_kpis,
+    "order_status_breakdown": sales.order_status_breakdown,
+    "monthly_revenue": sales.monthly_revenue,
+    "weekday_pattern": sales.weekday_pattern,
+    "hourly_pattern": sales.hourly_pattern,
+    "state_distribution": customers.state_distribution,
+    "repeat_purchase_rate": customers.repeat_purchase_rate,
+    "clv_by_state": customers.clv_by_state,
+    "delivery_stats": delivery.delivery_stats,
+    "late_delivery_by_state": delivery.late_delivery_by_state,
+    "monthly_delivery_trend": delivery.monthly_delivery_trend,
+    "payment_methods": payments.payment_methods,
+    "installment_distribution": payments.installment_distribution,
+    "high_value_orders": payments.high_value_orders,
+    "top_sellers": sellers.top_sellers,
+    "seller_segments": sellers.seller_segments,
+    "running_revenue": sales.running_revenue,
+    "moving_average_revenue": sales.moving_average_revenue,
+    "seller_rank_by_state": sellers.seller_rank_by_state,
+    "freight_ratio": sellers.freight_ratio,
+    "revenue_growth": sales.revenue_growth,
+    "cohort_retention": customers.cohort_retention,
+    "monthly_kpi": sales.monthly_kpi,
+    "customer_segments": customers.customer_segments,
+}
+
+
+def export_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the 24 dashboard reports, one table each; a rerun into ``out_dir`` completes missing ones."""
+    m = _m(spark, tables_dir)
+    out = out_dir or run_dir(spark, "export_all_reports")
+    return run_reports({name: (lambda f=f: f(m)) for name, f in EXPORTED_REPORTS.items()}, out)

@@ -13,7 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import approx, customers, delivery, facts, headline, payments, quality, sales, sellers, views
+from marketlens.plans import (
+    approx,
+    changes,
+    customers,
+    delivery,
+    facts,
+    headline,
+    payments,
+    quality,
+    sales,
+    sellers,
+    views,
+)
 from marketlens.session import configure, work_root
 from marketlens.sources import landing
 from marketlens.sources.export import run_reports
@@ -372,3 +384,19 @@ def export_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     m = _m(spark, tables_dir)
     out = out_dir or run_dir(spark, "export_all_reports")
     return run_reports({name: (lambda f=f: f(m)) for name, f in EXPORTED_REPORTS.items()}, out)
+
+
+def upsert_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the status change feed into the orders; write and return the merged table."""
+    m = _m(spark, tables_dir)
+    merged = changes.upsert_order_status(m.orders, load_status_updates(spark, tables_dir))
+    path = os.path.join(run_dir(spark, "upsert_order_status"), "orders")
+    write_table(merged, path)
+    return spark.read.schema(SCHEMAS["orders"]).parquet(path)
+
+
+def incremental_monthly_kpi(spark: SparkSession, tables_dir: str, stored_path: str) -> DataFrame:
+    """Refresh the stored monthly KPI table at ``stored_path`` with the newly landed orders."""
+    m = _m(spark, tables_dir)
+    batch = landing.valid_orders(landing.classify_lines(load_landing_lines(spark, tables_dir)))
+    return changes.refresh_monthly_kpi(stored_path, m.orders, m.order_items, batch.select(*changes.ORDER_COLUMNS))

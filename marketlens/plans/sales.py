@@ -218,8 +218,12 @@ def monthly_kpi(m: Marketplace, month_as: str = "text") -> DataFrame:
     return monthly_kpi_from(m.orders, m.order_items, month_as)
 
 
-def monthly_kpi_from(orders: DataFrame, order_items: DataFrame, month_as: str = "text") -> DataFrame:
-    """:func:`monthly_kpi` over any typed orders and order item tables."""
+def monthly_kpi_contributions(orders: DataFrame, order_items: DataFrame, month_as: str = "text") -> DataFrame:
+    """One row per delivered order row with its item sums: what that row adds to its month.
+
+    Rows from separate batches of orders can be stored and combined later by
+    :func:`monthly_kpi_from_contributions` with the same result as one pass.
+    """
     month = month_label if month_as == "text" else month_start
     o = delivered_orders(orders).select(
         "order_id",
@@ -228,7 +232,11 @@ def monthly_kpi_from(orders: DataFrame, order_items: DataFrame, month_as: str =
         delivery_micros().alias("_us"),
         late_flag().alias("_late"),
     )
-    j = o.join(items_per_order(order_items), "order_id")
+    return o.join(items_per_order(order_items), "order_id")
+
+
+def monthly_kpi_from_contributions(j: DataFrame) -> DataFrame:
+    """Combine per-order contributions into the monthly KPI rows."""
     timed = F.col("_us").isNotNull()
     return j.groupBy("month").agg(
         F.countDistinct("order_id").alias("total_orders"),
@@ -244,6 +252,11 @@ def monthly_kpi_from(orders: DataFrame, order_items: DataFrame, month_as: str =
     )
 
 
+def monthly_kpi_from(orders: DataFrame, order_items: DataFrame, month_as: str = "text") -> DataFrame:
+    """:func:`monthly_kpi` over any typed orders and order item tables."""
+    return monthly_kpi_from_contributions(monthly_kpi_contributions(orders, order_items, month_as))
+
+
 def basket_size_distribution(m: Marketplace) -> DataFrame:
     """Orders (any status, with items) by number of item lines, with shares.
 

@@ -150,11 +150,13 @@ def continuous_percentiles(
     pos = [F.lit(str(p)).cast("decimal(20,10)") * (n - 1) for p in probs]
     ranks = [x for p in pos for x in (F.floor(p), F.ceil(p))]
     at = values_at_ranks(df, value, ranks, buckets)
-    picked = at.agg(*[F.max(F.when(F.col("slot") == k, F.col("value"))).alias(f"_s{k}") for k in range(len(ranks))])
+    picked = at.agg(
+        F.struct(*[F.max(F.when(F.col("slot") == k, F.col("value"))).alias(f"s{k}") for k in range(len(ranks))])
+    ).scalar()
     counted = df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     cols = [n]
     for i, p in enumerate(pos):
-        cols.append(picked.select(f"_s{2 * i}").scalar().alias(f"lo_{i}"))
-        cols.append(picked.select(f"_s{2 * i + 1}").scalar().alias(f"hi_{i}"))
+        cols.append(picked[f"s{2 * i}"].alias(f"lo_{i}"))
+        cols.append(picked[f"s{2 * i + 1}"].alias(f"hi_{i}"))
         cols.append(F.when(n > 0, p - F.floor(p)).alias(f"frac_{i}"))
     return counted.select(*cols)

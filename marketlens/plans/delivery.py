@@ -72,11 +72,11 @@ def delivery_percentiles(m: Marketplace) -> DataFrame:
         ).cast(wide)
         return div_round(scaled, wide_int(MICROS_PER_DAY * 10**10), 1)
 
-    pcs = pc.select(interpolated(0).alias("median"), interpolated(1).alias("p90"))
+    pcs = pc.select(F.struct(interpolated(0).alias("median"), interpolated(1).alias("p90"))).scalar()
     return stats.select(
         mean_days(F.col("_sum"), F.col("total_delivered")).alias("avg_delivery_days"),
-        pcs.select("median").scalar().alias("median_delivery_days"),
-        pcs.select("p90").scalar().alias("p90_delivery_days"),
+        pcs["median"].alias("median_delivery_days"),
+        pcs["p90"].alias("p90_delivery_days"),
         "late_deliveries",
         "total_delivered",
         pct(F.col("late_deliveries"), F.col("total_delivered")).alias("late_delivery_pct"),

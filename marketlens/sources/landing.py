@@ -49,15 +49,25 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), real)
 
 
+def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as a column computed once per row.
+
+    The optimizer inlines a projected expression into every later use; a
+    one-element ``explode`` is a barrier it does not cross, so the costly
+    split and time parsing run once per line instead of once per use.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``kind``, ``reason`` (for rejects) and the eight typed order columns."""
     text = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\x{FEFF}", ""), r"\r\z", "")
     staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    fields = F.transform(F.split(F.col("_text"), _SPLIT, -1), _unquote)
-    staged = staged.withColumn("_fields", fields)
-    n = F.size("_fields")
+    staged = _once(staged, F.transform(F.split(F.col("_text"), _SPLIT, -1), _unquote), "_fields")
     cols = {name: F.get(F.col("_fields"), i) for i, name in enumerate(ORDER_COLUMNS)}
-    times = {name: parse_time(cols[name]) for name in TIME_COLUMNS}
+    staged = _once(staged, F.struct(*[parse_time(cols[c]).alias(c) for c in TIME_COLUMNS]), "_times")
+    times = {c: F.col(f"_times.{c}") for c in TIME_COLUMNS}
+    n = F.size("_fields")
     bad_time = F.lit(False)
     for name in TIME_COLUMNS:
         bad_time = bad_time | (cols[name].isNotNull() & (cols[name] != "") & times[name].isNull())

@@ -72,6 +72,12 @@ def days(micros: Column, places: int = 1) -> Column:
     return div_round(micros, F.lit(MICROS_PER_DAY), places)
 
 
+def micros_sum(micros: Column, times: Column | None = None) -> Column:
+    """The exact sum of durations, each taken ``times`` times. A bigint would overflow at about ten million deliveries."""
+    wide = micros.cast(_WIDE)
+    return F.sum(wide if times is None else (wide * times).cast(_WIDE))
+
+
 def mean_days(micros_sum: Column, n: Column, places: int = 1) -> Column:
     """Mean duration in days from the exact sum of microseconds and a count."""
     return div_round(micros_sum, n.cast(_WIDE) * MICROS_PER_DAY, places)

@@ -316,12 +316,12 @@ def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_views_keep_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the dashboard views unless present; row counts per view."""
-    return views.dashboard_views_keep_existing(_m(spark, tables_dir))
+    return views.dashboard_views_keep_existing(configure(spark), tables_dir)
 
 
 def dashboard_views_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create or replace the dashboard views; row counts per view."""
-    return views.dashboard_views_replace(_m(spark, tables_dir))
+    return views.dashboard_views_replace(configure(spark), tables_dir)
 
 
 def conform_marketplace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

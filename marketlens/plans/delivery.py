@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.exact import MICROS_PER_DAY, days, div_round, mean_days, pct, wide_int
+from marketlens.functions.exact import MICROS_PER_DAY, days, div_round, mean_days, micros_sum, pct, wide_int
 from marketlens.functions.timecols import month_label, month_start
 from marketlens.operators.order_stats import continuous_percentiles
 from marketlens.plans.common import delivered_orders, delivery_micros, is_late, late_flag
@@ -32,7 +32,7 @@ def delivery_stats(m: Marketplace) -> DataFrame:
     """
     d = _timed_deliveries(m).select(delivery_micros().alias("_us"), late_flag().alias("_late"))
     g = d.agg(
-        F.sum("_us").alias("_sum"),
+        micros_sum(F.col("_us")).alias("_sum"),
         F.min("_us").alias("_min"),
         F.max("_us").alias("_max"),
         F.coalesce(F.sum("_late"), F.lit(0)).cast("bigint").alias("late_deliveries"),
@@ -57,7 +57,7 @@ def delivery_percentiles(m: Marketplace) -> DataFrame:
     """
     d = _timed_deliveries(m).select(delivery_micros().alias("_us"), late_flag().alias("_late"))
     stats = d.agg(
-        F.sum("_us").alias("_sum"),
+        micros_sum(F.col("_us")).alias("_sum"),
         F.coalesce(F.sum("_late"), F.lit(0)).cast("bigint").alias("late_deliveries"),
         F.count(F.lit(1)).alias("total_delivered"),
     )
@@ -94,7 +94,7 @@ def _lateness_aggs() -> list:
         F.count(F.lit(1)).alias("_total"),
         F.count(F.when(is_late() == F.lit(False), 1)).alias("_on_time"),
         F.count(F.when(is_late(), 1)).alias("_late"),
-        F.sum(us).alias("_us_sum"),
+        micros_sum(us).alias("_us_sum"),
         F.count(us).alias("_us_n"),
     ]
 
@@ -164,7 +164,7 @@ def seller_delivery_performance(m: Marketplace) -> DataFrame:
     g = combos.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(is_late(), 1)).alias("late_orders"),
-        F.sum(delivery_micros()).alias("_us_sum"),
+        micros_sum(delivery_micros()).alias("_us_sum"),
         F.count(delivery_micros()).alias("_us_n"),
     )
     return g.select(

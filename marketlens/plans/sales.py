@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.exact import cents, div_round, mean_days, money_mean, money_total, pct
+from marketlens.functions.exact import cents, div_round, mean_days, micros_sum, money_mean, money_total, pct
 from marketlens.functions.timecols import (
     hour_label,
     month_label,
@@ -51,16 +51,30 @@ def overview_kpis(m: Marketplace) -> DataFrame:
     revenue and freight; mean price and freight per item row. The row exists
     even when nothing matches.
     """
-    j = _delivered_items(m)
-    return j.agg(
+    orders = delivered_orders(m.orders).select("order_id", "customer_id")
+    # Orders, accounts and money need one row per order; sellers and products only their distinct pairs.
+    sold = orders.join(items_per_order(m.order_items), "order_id")
+    pairs = m.order_items.join(orders.select("order_id"), "order_id", "left_semi").select("seller_id", "product_id").distinct()
+    wares = pairs.agg(
+        F.struct(F.countDistinct("seller_id").alias("sellers"), F.countDistinct("product_id").alias("products"))
+    ).scalar()
+    price, freight = F.sum("price_sum"), F.sum("freight_sum")
+    return sold.agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.countDistinct("customer_id").alias("total_customers"),
-        F.countDistinct("seller_id").alias("total_sellers"),
-        F.countDistinct("product_id").alias("total_products"),
-        money_total(F.sum("price")).alias("total_revenue"),
-        money_total(F.sum("freight_value")).alias("total_freight"),
-        money_mean(F.sum("price"), F.count("price")).alias("avg_product_price"),
-        money_mean(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight_value"),
+        money_total(price).alias("total_revenue"),
+        money_total(freight).alias("total_freight"),
+        money_mean(price, F.coalesce(F.sum("price_n"), F.lit(0))).alias("avg_product_price"),
+        money_mean(freight, F.coalesce(F.sum("freight_n"), F.lit(0))).alias("avg_freight_value"),
+    ).select(
+        "total_orders",
+        "total_customers",
+        wares["sellers"].alias("total_sellers"),
+        wares["products"].alias("total_products"),
+        "total_revenue",
+        "total_freight",
+        "avg_product_price",
+        "avg_freight_value",
     )
 
 
@@ -245,7 +259,7 @@ def monthly_kpi_from_contributions(j: DataFrame) -> DataFrame:
         money_total(F.sum("freight_sum")).alias("total_freight"),
         money_mean(F.sum("price_sum"), F.sum("price_n")).alias("avg_order_value"),
         mean_days(
-            F.sum(F.col("_us") * F.col("lines")),
+            micros_sum(F.col("_us"), F.col("lines")),
             F.sum(F.when(timed, F.col("lines"))),
         ).alias("avg_delivery_days"),
         F.coalesce(F.sum(F.col("_late") * F.col("lines")), F.lit(0)).cast("bigint").alias("late_orders"),

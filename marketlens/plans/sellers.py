@@ -101,6 +101,10 @@ def _ranked(
 ) -> DataFrame:
     g = _state_seller_revenue(m, states)
     in_state = Window.partitionBy("customer_state")
+    if with_share:
+        # One row for each of the given states.
+        totals = g.groupBy("customer_state").agg(F.sum("_rev").alias("_total"))
+        g = g.join(F.broadcast(totals), "customer_state")
     cols = [
         "customer_state",
         "seller_id",
@@ -108,7 +112,7 @@ def _ranked(
         rank_fn.over(in_state.orderBy(F.desc_nulls_last("_rev"))).cast("bigint").alias("state_rank"),
     ]
     if with_share:
-        cols.append(pct(cents(F.col("_rev")), cents(F.sum("_rev").over(in_state))).alias("state_revenue_share_pct"))
+        cols.append(pct(cents(F.col("_rev")), cents(F.col("_total"))).alias("state_revenue_share_pct"))
     out = g.select(*cols)
     if limit is not None:
         # A row ranked below the limit has at least `limit` rows of its own
@@ -225,6 +229,9 @@ def product_pair_counts(m: Marketplace, min_orders: int = 2) -> DataFrame:
     per order and kept when it occurs in at least ``min_orders`` orders.
     """
     baskets = m.order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    # A pair can't be more frequent than its rarer product.
+    often = baskets.groupBy("product_id").count().where(F.col("count") >= min_orders)
+    baskets = baskets.join(often.select("product_id"), "product_id", "left_semi")
     a = baskets.select("order_id", F.col("product_id").alias("product_a"))
     b = baskets.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))

@@ -10,8 +10,9 @@ Line rules, in order:
 
 * one leading byte-order mark and one trailing carriage return are dropped;
 * line 1 of each file is its header; empty or space-only lines are blank;
-* fields are split on commas outside double quotes (quote parity), and a
-  field wholly in double quotes loses them, a doubled quote inside becoming one;
+* fields are split on commas outside double quotes, read from the left; a field
+  wholly in double quotes loses them, a doubled quote inside becoming one, and
+  a field that is then empty is NULL;
 * a data line is valid with exactly 8 fields, a non-empty first field, and
   every non-empty time field (fields 4 to 8) a real calendar time written
   ``yyyy-MM-dd HH:mm:ss``. Otherwise the reason is ``field_count``,
@@ -32,14 +33,23 @@ ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 TIME_COLUMNS = ORDER_COLUMNS[3:]
 FIELD_COUNT = len(ORDER_COLUMNS)
 
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+
+
+def _fields(text: Column) -> Column:
+    """The fields between the commas that stand outside quotes.
+
+    Every second part between double quotes is quoted. The commas of the others become line breaks, which
+    no line holds.
+    """
+    parts = F.transform(F.split(text, '"', -1), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    return F.split(F.array_join(parts, '"'), "\n", -1)
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^".*"\z') & (F.length(field) >= 2)
-    body = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(field == "", F.lit(None).cast("string")).when(quoted, body).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    body = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(quoted, body).otherwise(field), F.lit(""))
 
 
 def parse_time(text: Column) -> Column:
@@ -63,7 +73,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``kind``, ``reason`` (for rejects) and the eight typed order columns."""
     text = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\x{FEFF}", ""), r"\r\z", "")
     staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    staged = _once(staged, F.transform(F.split(F.col("_text"), _SPLIT, -1), _unquote), "_fields")
+    staged = _once(staged, F.transform(_fields(F.col("_text")), _unquote), "_fields")
     cols = {name: F.get(F.col("_fields"), i) for i, name in enumerate(ORDER_COLUMNS)}
     staged = _once(staged, F.struct(*[parse_time(cols[c]).alias(c) for c in TIME_COLUMNS]), "_times")
     times = {c: F.col(f"_times.{c}") for c in TIME_COLUMNS}

@@ -41,9 +41,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     fs, target, jvm = _fs(spark, path)
     if fs.exists(target):
         raise FileExistsError(path)
-    parent, base = path.rstrip("/").rsplit("/", 1) if "/" in path.rstrip("/") else (".", path)
-    # A leading underscore keeps the staging folder hidden from table readers.
-    stage = f"{parent}/_staging-{uuid.uuid4().hex}-{base}"
+    parent = path.rstrip("/").rpartition("/")[0] or "."
+    # Readers skip names with a leading dot, also where they look for partition folders.
+    stage = f"{parent}/.staging-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

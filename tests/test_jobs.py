@@ -3,6 +3,7 @@ exports resume after a stop, and views respect what already exists."""
 
 from __future__ import annotations
 
+import dataclasses
 import os
 
 import pyarrow.compute as pc
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import changes, sales, views
+from marketlens.plans import changes, delivery, sales, views
 from marketlens.sources import landing
 from marketlens.sources.export import run_reports
 from marketlens.sources.tables import load_landing_lines, load_parquet, load_status_updates, table_path
@@ -85,8 +86,8 @@ def test_stream_upsert_equals_batch_and_batch_is_idempotent(spark, tmp_path):
     feed = str(tmp_path / "feed")
     staged = _land(table_path(tables, "order_status_updates"), feed, pieces=6)
     out = str(tmp_path / "out")
-    _run_in_two_sittings(feed, staged, lambda: streams.stream_order_status_upsert(spark, feed, out))
-    assert_same_rows(rows_of_spark(streams.upserted_orders(spark, m.orders, out)), rows_of_spark(once))
+    _run_in_two_sittings(feed, staged, lambda: streams.stream_order_status_upsert(spark, feed, m.orders, out))
+    assert_same_rows(rows_of_spark(streams.upserted_orders(spark, out)), rows_of_spark(once))
 
 
 HOURLY_SQL = """
@@ -148,14 +149,15 @@ def test_export_all_reports_counts(spark):
 
 
 def test_views_keep_existing_and_replace(spark):
-    m = load_parquet(spark, data_dir("sf0.001"))
+    tables = data_dir("sf0.001")
+    m = load_parquet(spark, tables)
     for v in (views.MONTHLY_KPI_VIEW, views.CUSTOMER_SEGMENTS_VIEW):
         spark.catalog.dropTempView(v)
     spark.range(3).createTempView(views.MONTHLY_KPI_VIEW)
-    kept = {r[0]: r[1] for r in views.dashboard_views_keep_existing(m).collect()}
+    kept = {r[0]: r[1] for r in views.dashboard_views_keep_existing(spark, tables).collect()}
     assert kept[views.MONTHLY_KPI_VIEW] == 3
     assert kept[views.CUSTOMER_SEGMENTS_VIEW] == m.customers.sparkSession.table(views.CUSTOMER_SEGMENTS_VIEW).count()
-    replaced = {r[0]: r[1] for r in views.dashboard_views_replace(m).collect()}
+    replaced = {r[0]: r[1] for r in views.dashboard_views_replace(spark, tables).collect()}
     assert replaced[views.MONTHLY_KPI_VIEW] == sales.monthly_kpi(m).count()
     assert spark.sql(f"SELECT count(*) FROM {views.CUSTOMER_SEGMENTS_VIEW}").collect()[0][0] == replaced[
         views.CUSTOMER_SEGMENTS_VIEW
@@ -179,3 +181,56 @@ def test_ingest_writes_orders_and_quarantine(spark, strict):
     orders = jobs.ingest_order_files(spark, data_dir(TABLES))
     batch = landing.valid_orders(landing.classify_lines(load_landing_lines(spark, data_dir(TABLES))))
     assert_same_rows(rows_of_spark(orders), rows_of_spark(batch))
+
+
+def test_views_follow_appended_rows(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    for t in ("customers", "orders", "order_items", "order_payments"):
+        spark.read.parquet(table_path(tables, t)).write.parquet(str(tmp_path / os.path.basename(table_path(tables, t))))
+    views.register_views(spark, str(tmp_path), replace=True)
+    shown = lambda: rows_of_spark(spark.table(views.MONTHLY_KPI_VIEW))
+    assert_same_rows(shown(), rows_of_spark(sales.monthly_kpi(load_parquet(spark, str(tmp_path)))))
+    people = spark.table(views.CUSTOMER_SEGMENTS_VIEW).count()
+    spark.read.parquet(table_path(tables, "order_items")).write.mode("append").parquet(str(tmp_path / "order_items.parquet"))
+    assert_same_rows(shown(), rows_of_spark(sales.monthly_kpi(load_parquet(spark, str(tmp_path)))))
+    assert people == spark.table(views.CUSTOMER_SEGMENTS_VIEW).count() > 0
+
+
+def test_an_ingest_stopped_between_its_tables_is_completed(spark, tmp_path):
+    out, feed = str(tmp_path / "out"), str(tmp_path / "feed")
+    # Lines made up for the test: one order and one line with too few fields.
+    rows = [("f.csv", 2, "o1,c1,shipped,2022-01-01 10:00:00,,,,"), ("f.csv", 3, "o2,c2")]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").coalesce(1).write.parquet(feed)
+    write, calls = streams._write_once, []
+
+    def stop_at_rejects(df, root, batch_id, partition_by=None):
+        calls.append(root)
+        if root.endswith("rejects"):
+            raise RuntimeError("stopped for the test")
+        write(df, root, batch_id, partition_by)
+
+    streams._write_once = stop_at_rejects
+    try:
+        with pytest.raises(Exception, match="stopped for the test"):
+            streams.stream_order_file_ingest(spark, feed, out).awaitTermination()
+    finally:
+        streams._write_once = write
+    streams.stream_order_file_ingest(spark, feed, out).awaitTermination()
+    assert streams.ingested_orders(spark, out).count() == 1
+    assert streams.ingested_rejects(spark, out).count() == 1
+
+
+def test_long_durations_do_not_overflow(spark):
+    tables = load_parquet(spark, data_dir("sf0.001"))
+    orders = tables.orders.where("order_status = 'delivered'").limit(40).withColumns(
+        {
+            "order_purchase_timestamp": F.lit("0001-01-02 00:00:00").cast("timestamp_ntz"),
+            "order_delivered_customer_date": F.lit("9999-01-02 00:00:00").cast("timestamp_ntz"),
+        }
+    )
+    m = dataclasses.replace(tables, orders=orders)
+    reports = [delivery.delivery_stats, delivery.delivery_percentiles, delivery.late_delivery_by_state]
+    reports += [delivery.monthly_delivery_trend, delivery.state_monthly_delivery, delivery.seller_delivery_performance]
+    for report in [*reports, sales.monthly_kpi]:
+        row = report(m).first()
+        assert row["avg_delivery_days"] > 3_600_000, report.__name__

@@ -23,13 +23,13 @@ def parse_line(line_no: int, line: str):
         return "header", None, None
     if text.strip(" ") == "":
         return "blank", None, None
-    raw = split_fields_by_parity(text)
+    raw = split_fields(text)
     fields = []
     for f in raw:
         if f == "":
             fields.append(None)
         elif len(f) >= 2 and f.startswith('"') and f.endswith('"'):
-            fields.append(f[1:-1].replace('""', '"'))
+            fields.append(f[1:-1].replace('""', '"') or None)
         else:
             fields.append(f)
     if len(fields) != 8:
@@ -51,14 +51,15 @@ def parse_line(line_no: int, line: str):
     return "valid", None, typed
 
 
-def split_fields_by_parity(text: str) -> list[str]:
-    """Split on commas followed by an even number of double quotes."""
-    parts, start = [], 0
-    for i, ch in enumerate(text):
-        if ch == "," and text.count('"', i + 1) % 2 == 0:
-            parts.append(text[start:i])
-            start = i + 1
-    parts.append(text[start:])
+def split_fields(text: str) -> list[str]:
+    """Split on commas outside double quotes, reading from left to right."""
+    parts, quoted = [""], False
+    for ch in text:
+        quoted ^= ch == '"'
+        if ch == "," and not quoted:
+            parts.append("")
+        else:
+            parts[-1] += ch
     return parts
 
 
@@ -106,3 +107,19 @@ def test_quoted_fields_and_odd_lines(spark):
     assert c[2]["order_status"] == "deli,vered"
     assert c[2]["order_purchase_timestamp"] == dt.datetime(2022, 1, 1, 10, 0, 0)
     assert [c[3]["reason"], c[4]["reason"], c[6]["reason"]] == ["bad_timestamp", "field_count", "missing_order_id"]
+
+
+def test_stray_quotes_leap_seconds_empty_quotes_and_long_lines(spark):
+    # Lines made up for the test.
+    rest = ",c,shipped,2022-01-01 10:00:00,,,,"
+    rows = [
+        ("f.csv", 2, 'o"1' + rest),
+        ("f.csv", 3, "o2" + rest + '"x'),
+        ("f.csv", 4, "o3,c,shipped,2022-01-01 10:00:60,,,,"),
+        ("f.csv", 5, 'o4,"",shipped,"",,,,'),
+        ("f.csv", 6, '"a,""' * 16000),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    c = {r["line_no"]: r for r in landing.classify_lines(lines).collect()}
+    assert [c[i]["reason"] for i in range(2, 7)] == ["field_count", "bad_timestamp", "bad_timestamp", None, "field_count"]
+    assert c[5]["customer_id"] is None and c[5]["order_purchase_timestamp"] is None

@@ -9,8 +9,8 @@
 3. Classifier. A logistic regression on how many terms of each voter a text has, and how dense they are, is
    trained on these probabilities. It scores whole texts. Half a point is where the score agrees best with the labels.
 
-Lexicons and models are learned from the halves of a bounded sample of labelled documents, ``sample_rows``; scores
-cover all.
+Lexicons and models are learned from a bounded sample of labelled documents, ``sample_rows``; scores cover
+all.
 """
 
 from __future__ import annotations
@@ -114,7 +114,8 @@ def learn_lexicon(sample: DataFrame, size: int = 20_000) -> Lexicon:
 def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
     """The probability that each row of 0/1 ``votes`` belongs to a toxic document.
 
-    The given labels count as one more voter, whose accuracy is estimated too. A voter without a hit abstains.
+    The given labels count as one more voter, whose accuracy is estimated too. Any other
+    voter abstains where it has no hit.
     """
     votes = np.column_stack([votes, labels])
     prior = min(max(labels.mean(), 0.01), 0.5)
@@ -127,7 +128,9 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
         spread = apart.T @ apart / len(votes)
         scale = np.sqrt(np.diag(spread)) + 1e-9
         weight = 1 / np.clip(spread / np.outer(scale, scale), 0, 1).sum(axis=1)
-        odds = votes @ (weight * np.log(rate[1] / rate[0])) + np.log(prior / (1 - prior)) - 1
+        weight[-1] = 1
+        odds = votes @ (weight * np.log(rate[1] / rate[0])) + np.log(prior / (1 - prior))
+        odds += (1 - labels) * np.log((1 - rate[1, -1]) / (1 - rate[0, -1]))
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return chance
 
@@ -180,17 +183,19 @@ def score_toxicity(
     # At most sample_rows ids and labels.
     sample = docs.select(F.col(id_col).alias("labelled"), F.col(text_col).cast("string").alias("text"))
     sample = sample.join(F.broadcast(own), "labelled").select("text", "toxic")
-    # The models must see terms as they meet new texts, so the lexicons come from other documents.
-    half = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    lexicon = learn_lexicon(sample.where(half))
-    hit_type = "hits array<double>, toxic int"
+    # The models must meet terms as in new texts, so each half is read with the lexicon of the other.
+    sample = sample.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
+    other = [learn_lexicon(sample.where(F.col("half") != k)) for k in (0, 1)]
+    lexicon = learn_lexicon(sample)
 
     def hit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = pa.array(list(lexicon.hits(batch.column("text"))), pa.list_(pa.float64()))
+            half = batch.column("half").to_numpy()[:, None]
+            both = [o.hits(batch.column("text")) for o in other]
+            hits = pa.array(list(np.where(half == 0, *both)), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([hits, batch.column("toxic")], names=["hits", "toxic"])
 
-    rows = sample.where(~half).mapInArrow(hit_rows, hit_type).collect()
+    rows = sample.dropDuplicates(["text"]).mapInArrow(hit_rows, "hits array<double>, toxic int").collect()
     hits = np.array([r.hits for r in rows]).reshape(-1, VOTERS + 1)
     labels = np.array([r.toxic for r in rows], dtype=float)
     # Every voter is seen once with and once without a hit, so that tiny samples have a solution.

@@ -101,6 +101,7 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
     for batch in batches:
         grams, ids, where = [], [], []
         hashes = []
+        batch = batch.filter(batch.column("tuples").is_valid())
         for doc, text, tuples in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "tuples"))):
             prefix = prefix_hash(np.frombuffer(text.encode(), dtype=np.uint8))
             gram, start, count = np.array([(t["gram"], t["start"], t["windows"]) for t in tuples], dtype=np.int64).T
@@ -167,7 +168,8 @@ def remove_repeated_strings(
 
     open_ones = judged.where("mixed and not earlier").groupBy("doc_id")
     open_ones = open_ones.agg(F.collect_set(F.struct("gram", "start", "windows")).alias("tuples"))
-    single = texts.join(open_ones, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(lambda b: _windows(b, width), kinds)
+    # Both joins are left joins over the same columns, so that Spark shuffles the texts once.
+    single = texts.join(open_ones, "doc_id", "left").mapInArrow(lambda b: _windows(b, width), kinds)
     single = _repeated(single).where("earlier").select("doc_id", "start", F.lit(1).alias("windows"))
 
     spans = judged.where("earlier").select("doc_id", "start", "windows").union(single)

@@ -121,7 +121,7 @@ def _pairs(rows: DataFrame) -> DataFrame:
 
 
 def _neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs of sets that are near each other in the order of their samples and agree in two of four."""
+    """Pairs of sets that are near each other in the order of their samples and agree in three of four."""
     order = Window.partitionBy("sign").orderBy("sample", "doc_id")
     ahead = F.array(*[F.lead(F.struct("doc_id", "size", "sample"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
     size, other, differ = F.col("size"), F.col("o.size"), F.col("sample").bitwiseXOR(F.col("o.sample"))
@@ -129,7 +129,7 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("ahead", ahead)
         .select("doc_id", "size", "sample", F.explode("ahead").alias("o"))
-        .where((agree >= 2) & (4 * F.least(size, other) >= 3 * F.greatest(size, other)))
+        .where((agree >= 3) & (4 * F.least(size, other) >= 3 * F.greatest(size, other)))
         .select(F.least("doc_id", "o.doc_id").alias("a"), F.greatest("doc_id", "o.doc_id").alias("b"))
     )
 
@@ -168,7 +168,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     few = F.col("n") <= SMALL_GROUP
     pairs = _pairs(shared.where(few)).groupBy("a", "b").agg(F.count("*").alias("n"), F.min("size").alias("size"))
-    pairs = pairs.where((F.col("n") > 1) | (F.col("size") < LARGE)).select("a", "b")
+    pairs = pairs.where((F.col("n") > 1) | (F.col("size") < LARGE // 2)).select("a", "b")
     candidates = scratch.save(pairs.union(_neighbours(shared.where(~few))).distinct())
     ids = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     compared = scratch.save(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))

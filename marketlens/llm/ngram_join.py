@@ -13,7 +13,7 @@ differ in few n-grams agree in the partitions without a difference.
   samples of the whole sets, on which similar sets mostly agree, and each set meets the next four. There are
   16 such orders, chosen by the signature, so a set meets many neighbours: a component of near copies is
   found without comparing all its pairs, and a lone pair at the threshold is missed with a chance of about
-  1e-4. Smaller groups are compared in full.
+  1e-4. Sets that the first orders have linked aren't compared again. Smaller groups are compared in full.
 
 Every candidate pair is checked on the texts themselves.
 """
@@ -41,6 +41,8 @@ SMALL_GROUP = 32
 #: Larger groups are sorted in one of so many orders, and each set meets so many that follow it.
 ORDERS = 16
 NEIGHBOURS = 4
+#: In so many of the orders each set first meets the next one only.
+FIRST_ORDERS = 4
 POINTS = mix(np.arange(1, 4 * ORDERS + 1, dtype=np.uint64)).reshape(ORDERS, 4)
 
 
@@ -120,18 +122,45 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return left.join(right, "sign").where(alike).select("a", "b", F.least("size_a", "size_b").alias("size"))
 
 
-def _neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs of sets that are near each other in the order of their samples and agree in three of four."""
-    order = Window.partitionBy("sign").orderBy("sample", "doc_id")
-    ahead = F.array(*[F.lead(F.struct("doc_id", "size", "sample"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    size, other, differ = F.col("size"), F.col("o.size"), F.col("sample").bitwiseXOR(F.col("o.sample"))
-    agree = sum((F.shiftrightunsigned(differ, k).bitwiseAND(0xFFFF) == 0).cast("int") for k in (0, 16, 32, 48))
-    return (
-        rows.withColumn("ahead", ahead)
-        .select("doc_id", "size", "sample", F.explode("ahead").alias("o"))
-        .where((agree >= 3) & (4 * F.least(size, other) >= 3 * F.greatest(size, other)))
-        .select(F.least("doc_id", "o.doc_id").alias("a"), F.greatest("doc_id", "o.doc_id").alias("b"))
-    )
+def _ahead(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets within ``reach`` sorted rows of one signature that agree in three of four samples.
+
+    Pairs that are in one component already are left out.
+    """
+    names, before = ["sign", "doc_id", "size", "sample", "component"], np.zeros((5, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([before, np.stack([batch.column(c).to_numpy() for c in names])], axis=1)
+        a, b = [rows[1, :0]], [rows[1, :0]]
+        for k in range(1, min(reach, rows.shape[1] - 1) + 1):
+            (sign, x, size, sample, component), (other_sign, y, other_size, other_sample, other) = rows[:, :-k], rows[:, k:]
+            agree = ((sample ^ other_sample).view(np.uint16).reshape(-1, 4) == 0).sum(axis=1)
+            alike = 4 * np.minimum(size, other_size) >= 3 * np.maximum(size, other_size)
+            keep = (sign == other_sign) & (component != other) & (agree >= 3) & alike
+            a.append(np.minimum(x, y)[keep])
+            b.append(np.maximum(x, y)[keep])
+        before = rows[:, -reach:]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+
+def _neighbours(rows: DataFrame, reach: int) -> DataFrame:
+    """Pairs that are near each other in the order of their samples.
+
+    Rows are dealt by ranges of signature, sample and id, so that a signature of any number of sets is spread over tasks.
+    """
+    order = ["sign", "sample", "doc_id"]
+    ranges = rows.select("sign", "doc_id", "size", "sample", "component").repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).mapInArrow(lambda batches: _ahead(batches, reach), "a bigint, b bigint")
+
+
+def _links(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs of ``candidates`` whose texts are similar."""
+    candidates = scratch.save(candidates.distinct())
+    ids = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    compared = scratch.save(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    a = compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    b = compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    both = candidates.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(lambda batches: _similar(batches, percent), "a bigint, b bigint")
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -169,15 +198,15 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     few = F.col("n") <= SMALL_GROUP
     pairs = _pairs(shared.where(few)).groupBy("a", "b").agg(F.count("*").alias("n"), F.min("size").alias("size"))
     pairs = pairs.where((F.col("n") > 1) | (F.col("size") < LARGE // 2)).select("a", "b")
-    candidates = scratch.save(pairs.union(_neighbours(shared.where(~few))).distinct())
-    ids = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = scratch.save(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    a = compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    both = candidates.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
-    links = both.mapInArrow(lambda batches: _similar(batches, percent), "a bigint, b bigint")
-    joined = connected_components(links, scratch)
+    # A few orders link most copies of a large group; after that only sets that are still apart are compared.
+    crowded = shared.where(~few)
+    some = crowded.where(F.pmod("sign", F.lit(ORDERS)) < FIRST_ORDERS).withColumn("component", F.col("doc_id"))
+    found = connected_components(_links(_neighbours(some, 1), texts, percent, scratch), scratch)
+    member = F.coalesce("component", "doc_id").alias("component")
+    apart = crowded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*crowded.columns, member)
+    links = _links(pairs.union(_neighbours(apart, NEIGHBOURS)), texts, percent, scratch)
+    joined = connected_components(links.union(found.select("node", "component")), scratch)
 
     groups = first.join(joined.withColumnRenamed("node", "first"), "first", "left")
     groups = groups.select(*equal, F.coalesce("component", "first").alias("component_id"))

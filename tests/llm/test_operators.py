@@ -78,6 +78,29 @@ def test_near_duplicate_components_match_brute_force(docs):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_large_groups_of_near_copies_are_separate_components(spark):
+    """Three templates with hundreds of edited copies, and unlike texts that share a passage, of which two pairs are alike."""
+    rng = random.Random(11)
+    rows, want = [], {}
+    for size in (90, 150, 400):
+        words = prose(rng, size).split()
+        first = len(rows)
+        for _ in range(300):
+            copy = list(words)
+            copy[rng.randrange(size)] = prose(rng, 1)
+            want[len(rows)] = first
+            rows.append((len(rows), " ".join(copy)))
+    passage = prose(rng, 60)
+    for k in range(300):
+        want[len(rows)] = len(rows)
+        rows.append((len(rows), f"{prose(rng, 70)} {passage} {prose(rng, 70)}"))
+    for k in (905, 1100):
+        want[len(rows)] = k
+        rows.append((len(rows), rows[k][1] + " " + prose(rng, 40)))
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    assert {r.doc_id: r.component_id for r in got.collect()} == want
+
+
 def test_passages_are_removed_from_later_documents_only(spark):
     rng = random.Random(2)
     passage = prose(rng, 80)

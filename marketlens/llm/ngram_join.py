@@ -204,7 +204,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     some = crowded.where(F.pmod("sign", F.lit(ORDERS)) < FIRST_ORDERS).withColumn("component", F.col("doc_id"))
     found = connected_components(_links(_neighbours(some, 1), texts, percent, scratch), scratch)
     member = F.coalesce("component", "doc_id").alias("component")
-    apart = crowded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*crowded.columns, member)
+    signs = crowded.groupBy("doc_id", "size").agg(F.collect_list(F.struct("sign", "sample")).alias("signs"))
+    members = signs.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "size", "signs", member)
+    apart = scratch.save(members).select("doc_id", "size", "component", F.inline("signs"))
     links = _links(pairs.union(_neighbours(apart, NEIGHBOURS)), texts, percent, scratch)
     joined = connected_components(links.union(found.select("node", "component")), scratch)
 

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketlens.llm.arrays import SYMBOLS, mix, prefix_hash, range_hash, row_blocks, utf8
+from marketlens.llm.scratch import Scratch
 from marketlens.llm.spans import merge, whole_characters, without
 
 LEAST, MOST = 16, 512
@@ -65,8 +65,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = np.r_[0, end[:-1]] if len(end) else end
             prefix = prefix_hash(block)
             digest = mix(range_hash(prefix, start, end) + (end - start).astype(np.uint64))
-            columns = digest.view(np.int64), ids[lo:hi][row], start - bounds[row], (end - start).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["digest", "doc_id", "start", "bytes"])
+            # Equal chunks of one text stand side by side in this order, the leftmost first.
+            order, again = np.lexsort((digest, row)), np.zeros(len(row), dtype=bool)
+            same = (digest[order[1:]] == digest[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
+            again[order[1:][same]] = True
+            columns = digest.view(np.int64), ids[lo:hi][row], start - bounds[row], (end - start).astype(np.int32), again
+            names = ["digest", "doc_id", "start", "bytes", "again"]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=names)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -95,10 +100,15 @@ def remove_repeated_passages(
     document and come back once for each row. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), *keep, F.col(text_col).cast("string").alias("text"))
-    chunks = texts.select("doc_id", "text").mapInArrow(_chunks, "digest bigint, doc_id bigint, start bigint, bytes int")
-    place = F.struct("doc_id", "start")
-    earlier = F.first(place).over(Window.partitionBy("digest", "bytes").orderBy("doc_id", "start")) != place
-    repeated = chunks.withColumn("earlier", earlier).where("earlier").groupBy("doc_id")
+    schema = "digest bigint, doc_id bigint, start bigint, bytes int, again boolean"
+    chunks = texts.select("doc_id", "text").mapInArrow(_chunks, schema)
+    # The first holder comes from partial minima. Read from a table, it leaves Spark free to split the join's common chunks.
+    first = chunks.groupBy("digest", "bytes").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("again").alias("within")
+    )
+    first = first.where("first < last or within").select("digest", "bytes", "first")
+    first = Scratch(docs.sparkSession, "repeated-passages").save(first)
+    repeated = chunks.join(first, ["digest", "bytes"]).where("again or doc_id > first").groupBy("doc_id")
     repeated = repeated.agg(F.collect_list(F.struct("start", "bytes")).alias("repeated"))
     both = texts.join(repeated, "doc_id", "left").select("doc_id", *keep, "text", "repeated")
     return both.mapInArrow(

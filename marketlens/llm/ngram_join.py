@@ -9,11 +9,11 @@ differ in few n-grams agree in the partitions without a difference.
   that isn't empty; a set for which that can't be promised also signs each of its n-grams.
 * Large sets need only a fixed slice of 80 partitions, so the number of signatures doesn't grow with the
   text: two sets at the threshold agree in fewer than two of them with a chance below 1e-10.
-* Many sets may share a signature, through a common passage or as near copies. Such a group is sorted by
-  samples of the whole sets, on which similar sets mostly agree, and each set meets the next four. There are
-  16 such orders, chosen by the signature, so a set meets many neighbours: a component of near copies is
-  found without comparing all its pairs, and a lone pair at the threshold is missed with a chance of about
-  1e-4. Sets that the first orders have linked aren't compared again. Smaller groups are compared in full.
+* Many sets may share a signature, through a common passage or as near copies. Neighbours in an order by
+  samples of the whole sets, on which similar sets mostly agree, link most near copies at little cost.
+* All sets that sign in such a crowded group are then joined exactly by their rarest n-grams: two similar sets
+  share one among the rarest quarter of either. Where many sets share even those, they first meet the sets made
+  most of common n-grams, such as the original of many copies. Whatever is still apart meets all of them.
 
 Every candidate pair is checked on the texts themselves.
 """
@@ -21,6 +21,7 @@ Every candidate pair is checked on the texts themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,16 @@ SLICE = 80
 LARGE = 128
 #: Groups of one signature up to this size are compared pair by pair.
 SMALL_GROUP = 32
-#: Larger groups are sorted in one of so many orders, and each set meets so many that follow it.
+#: Larger groups are sorted in one of so many orders; in the first few each set meets the next one.
 ORDERS = 16
-NEIGHBOURS = 4
-#: In so many of the orders each set first meets the next one only.
 FIRST_ORDERS = 4
+#: So many sets show which n-grams are common. Any order of the n-grams gives the same result.
+SAMPLE_SETS = 5000
+COMMON_GRAMS = 1_000_000
+#: So many sets of each group of common n-grams meet the whole group first.
+HUBS = 4
+#: Characters of text whose sets are sent to all tasks at once.
+BLOCK_CHARACTERS = 4_000_000
 POINTS = mix(np.arange(1, 4 * ORDERS + 1, dtype=np.uint64)).reshape(ORDERS, 4)
 
 
@@ -114,42 +120,40 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """All pairs with one signature, of groups that hold at most :data:`SMALL_GROUP` rows each."""
-    left = rows.select("sign", F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
-    right = rows.select("sign", F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
+def _pairs(rows: DataFrame, apart: bool = False) -> DataFrame:
+    """All pairs with one signature, of groups that hold at most :data:`SMALL_GROUP` rows each.
+
+    With ``apart`` only those in different components.
+    """
+    own = ["doc_id", "size", "component"] if apart else ["doc_id", "size"]
+    left = rows.select("sign", F.col("doc_id").alias("a"), *(F.col(c).alias(f"{c}_a") for c in own[1:]))
+    right = rows.select("sign", F.col("doc_id").alias("b"), *(F.col(c).alias(f"{c}_b") for c in own[1:]))
     alike = "a < b and 4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)"
+    alike += " and component_a != component_b" if apart else ""
     return left.join(right, "sign").where(alike).select("a", "b", F.least("size_a", "size_b").alias("size"))
 
 
-def _ahead(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets within ``reach`` sorted rows of one signature that agree in three of four samples.
-
-    Pairs that are in one component already are left out.
-    """
-    names, before = ["sign", "doc_id", "size", "sample", "component"], np.zeros((5, 0), np.int64)
+def _ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets in neighbouring rows of one signature that agree in three of four samples."""
+    names, before = ["sign", "doc_id", "size", "sample"], np.zeros((4, 0), np.int64)
     for batch in batches:
         rows = np.concatenate([before, np.stack([batch.column(c).to_numpy() for c in names])], axis=1)
-        a, b = [rows[1, :0]], [rows[1, :0]]
-        for k in range(1, min(reach, rows.shape[1] - 1) + 1):
-            (sign, x, size, sample, component), (other_sign, y, other_size, other_sample, other) = rows[:, :-k], rows[:, k:]
-            agree = ((sample ^ other_sample).view(np.uint16).reshape(-1, 4) == 0).sum(axis=1)
-            alike = 4 * np.minimum(size, other_size) >= 3 * np.maximum(size, other_size)
-            keep = (sign == other_sign) & (component != other) & (agree >= 3) & alike
-            a.append(np.minimum(x, y)[keep])
-            b.append(np.maximum(x, y)[keep])
-        before = rows[:, -reach:]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+        (sign, x, size, sample), (other_sign, y, other_size, other_sample) = rows[:, :-1], rows[:, 1:]
+        agree = ((sample ^ other_sample).view(np.uint16).reshape(-1, 4) == 0).sum(axis=1)
+        alike = 4 * np.minimum(size, other_size) >= 3 * np.maximum(size, other_size)
+        keep = (sign == other_sign) & (x != y) & (agree >= 3) & alike
+        before = rows[:, -1:]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)[keep]), pa.array(np.maximum(x, y)[keep])], names=["a", "b"])
 
 
-def _neighbours(rows: DataFrame, reach: int) -> DataFrame:
-    """Pairs that are near each other in the order of their samples.
+def _neighbours(rows: DataFrame) -> DataFrame:
+    """Pairs that are next to each other in the order of their samples.
 
     Rows are dealt by ranges of signature, sample and id, so that a signature of any number of sets is spread over tasks.
     """
     order = ["sign", "sample", "doc_id"]
-    ranges = rows.select("sign", "doc_id", "size", "sample", "component").repartitionByRange(*order)
-    return ranges.sortWithinPartitions(*order).mapInArrow(lambda batches: _ahead(batches, reach), "a bigint, b bigint")
+    ranges = rows.select("sign", "doc_id", "size", "sample").repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).mapInArrow(_ahead, "a bigint, b bigint")
 
 
 def _links(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -163,6 +167,148 @@ def _links(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Scrat
     return both.mapInArrow(lambda batches: _similar(batches, percent), "a bigint, b bigint")
 
 
+def _all_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for grams in sets(*utf8(batch.column("text"))):
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], names=["gram"])
+
+
+def _common_grams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that several texts of a sample hold, sorted, and in how many they are."""
+    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_SETS).select("text")
+    counts = sample.mapInArrow(_all_grams, "gram bigint").groupBy("gram").count().where("count > 1")
+    found = counts.orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).toArrow()
+    grams, count = found["gram"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], count[order]
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest n-grams of each set, so many that a similar set must share one.
+
+    ``rare`` is how many n-grams of the set aren't common.
+    """
+    known, count = common
+    for batch in batches:
+        out, sizes, rare = [np.zeros(0, np.uint64)], [], []
+        for grams in sets(*utf8(batch.column("text"))):
+            often = np.zeros(len(grams), np.int64)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+                often = np.where(known[place] == grams, count[place], 0)
+            out.append(grams[np.lexsort((grams, often))][: len(grams) - -(-percent * len(grams) // 100) + 1])
+            sizes.append(len(grams))
+            rare.append(int((often == 0).sum()))
+        row = np.repeat(np.arange(len(sizes)), [len(g) for g in out[1:]])
+        columns = np.concatenate(out).view(np.int64), np.array(sizes, np.int64)[row], np.array(rare, np.int64)[row]
+        own = [batch.column(c).to_numpy()[row] for c in ("doc_id", "component")]
+        names = ["sign", "size", "rare", "doc_id", "component"]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (*columns, *own))], names=names)
+
+
+class Guests:
+    """Sets that meet all others: their n-grams, sorted, with the set that has each."""
+
+    def __init__(self, rows: list[tuple[int, int, str]]):
+        self.ids, self.component = np.array([r[:2] for r in rows], dtype=np.int64).T
+        own = list(sets(*utf8(pa.array([r[2] for r in rows], pa.large_string()))))
+        self.sizes = np.array([len(g) for g in own])
+        grams, owner = np.concatenate(own), np.repeat(np.arange(len(own)), self.sizes)
+        order = np.argsort(grams, kind="stable")
+        self.owner = owner[order]
+        self.grams, self.first = np.unique(grams[order], return_index=True)
+        self.last = np.r_[self.first[1:], len(grams)]
+
+    def shared(self, grams: np.ndarray) -> np.ndarray:
+        """How many of ``grams`` each set has."""
+        place = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        place = place[self.grams[place] == grams]
+        owners = [self.owner[a:b] for a, b in zip(self.first[place].tolist(), self.last[place].tolist())]
+        return np.bincount(np.concatenate([self.owner[:0], *owners]), minlength=len(self.ids))
+
+
+def _meet(batches: Iterator[pa.RecordBatch], guests: Guests, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the guests and the sets of ``batches``, but none between sets that are linked already."""
+    component = guests.component.copy()
+    for batch in batches:
+        a, b = [guests.ids[:0]], [guests.ids[:0]]
+        ids, own = batch.column("doc_id").to_numpy(), batch.column("component").to_numpy()
+        for doc, home, grams in zip(ids.tolist(), own.tolist(), sets(*utf8(batch.column("text")))):
+            if (guests.component == home).all():
+                continue
+            shared = guests.shared(grams)
+            alike = 100 * shared >= percent * (len(grams) + guests.sizes - shared)
+            alike = np.flatnonzero(alike & (guests.component != home))
+            if len(alike):
+                # Guests that this set links need only one link to the next.
+                groups, one = np.unique(component[alike], return_index=True)
+                component[np.isin(component, groups)] = groups[0]
+                a.append(np.full(len(one), doc))
+                b.append(guests.ids[alike[one]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+
+def _blocks(rows: Iterator[tuple[int, int, str]]) -> Iterator[list[tuple[int, int, str]]]:
+    block, size = [], 0
+    for row in rows:
+        block.append(tuple(row))
+        size += len(row[2])
+        if size >= BLOCK_CHARACTERS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _links_of(guests: DataFrame, homes: DataFrame, percent: int, scratch: Scratch) -> list[DataFrame]:
+    """Links of ``guests`` with all ``homes`` (both ``doc_id``, ``component``, ``text``), one table for each block of guests."""
+    found = []
+    for block in _blocks(guests.select("doc_id", "component", "text").toLocalIterator()):
+        shared = homes.sparkSession.sparkContext.broadcast(Guests(block))
+        met = homes.mapInArrow(lambda b, guests=shared: _meet(b, guests.value, percent), "a bigint, b bigint")
+        found.append(scratch.save(met))
+        shared.unpersist()
+    return found
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with the ``component`` of each ``doc_id``; a set without links is its own."""
+    both = rows.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    return both.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _join_crowded(texts: DataFrame, components: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``components`` with all links among ``texts`` added; pairs that are in one component already aren't compared."""
+    texts = scratch.save(_with_component(texts, components))
+    common = texts.sparkSession.sparkContext.broadcast(_common_grams(texts))
+    kinds = "sign bigint, size bigint, rare bigint, doc_id bigint, component bigint"
+    rarest = scratch.save(texts.mapInArrow(lambda b: _rarest(b, common.value, percent), kinds))
+    groups = rarest.groupBy("sign").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = scratch.save(groups.where("low < high").select("sign", "n"))
+    mixed = scratch.save(rarest.join(groups, "sign"))
+    few = F.col("n") <= SMALL_GROUP
+    pairs = _pairs(mixed.where(few), apart=True).select("a", "b")
+    links = [components.select(F.col("node").alias("a"), F.col("component").alias("b")), _links(pairs, texts.select("doc_id", "text"), percent, scratch)]
+
+    many = mixed.where(~few)
+    homes = scratch.save(texts.join(many.select("doc_id").distinct(), "doc_id", "left_semi"))
+    hubs = many.groupBy("sign", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(F.min(F.struct("rare", "doc_id")).alias("hub"))
+    hubs = homes.join(hubs.select("hub.doc_id").distinct(), "doc_id", "left_semi")
+    links += _links_of(hubs, homes, percent, scratch)
+    components = connected_components(reduce(DataFrame.union, links), scratch)
+
+    # Of two sets in different components at least one is outside the largest component of a group that both are in.
+    many = scratch.save(_with_component(many.select("sign", "doc_id"), components))
+    largest = many.groupBy("sign", "component").count().groupBy("sign").agg(F.max(F.struct("count", "component")).alias("most"))
+    apart = many.join(largest, "sign").where("component != most.component").select("doc_id").distinct()
+    homes = scratch.save(_with_component(homes.drop("component"), components))
+    links = _links_of(homes.join(apart, "doc_id", "left_semi"), homes, percent, scratch)
+    if not links:
+        return components
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(reduce(DataFrame.union, links, known), scratch)
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -201,14 +347,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # A few orders link most copies of a large group; after that only sets that are still apart are compared.
     crowded = shared.where(~few)
-    some = crowded.where(F.pmod("sign", F.lit(ORDERS)) < FIRST_ORDERS).withColumn("component", F.col("doc_id"))
-    found = connected_components(_links(_neighbours(some, 1), texts, percent, scratch), scratch)
-    member = F.coalesce("component", "doc_id").alias("component")
-    signs = crowded.groupBy("doc_id", "size").agg(F.collect_list(F.struct("sign", "sample")).alias("signs"))
-    members = signs.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "size", "signs", member)
-    apart = scratch.save(members).select("doc_id", "size", "component", F.inline("signs"))
-    links = _links(pairs.union(_neighbours(apart, NEIGHBOURS)), texts, percent, scratch)
-    joined = connected_components(links.union(found.select("node", "component")), scratch)
+    some = crowded.where(F.pmod("sign", F.lit(ORDERS)) < FIRST_ORDERS)
+    links = _links(pairs.union(_neighbours(some)), texts, percent, scratch)
+    joined = connected_components(links, scratch)
+    signers = texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    joined = _join_crowded(signers, joined, percent, scratch)
 
     groups = first.join(joined.withColumnRenamed("node", "first"), "first", "left")
     groups = groups.select(*equal, F.coalesce("component", "first").alias("component_id"))

@@ -101,6 +101,20 @@ def test_large_groups_of_near_copies_are_separate_components(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == want
 
 
+def test_copies_that_only_their_original_links_are_one_component(spark):
+    """Each copy has four other words changed, so it is like the original but not like the other copies."""
+    rng = random.Random(5)
+    words = prose(rng, 200).split()
+    rows = [(0, " ".join(words))]
+    for k in range(1, 2500):
+        copy = list(words)
+        for part in range(4):
+            copy[50 * part + rng.randrange(5, 45)] = prose(rng, 1) + str(k)
+        rows.append((k, " ".join(copy)))
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 def test_passages_are_removed_from_later_documents_only(spark):
     rng = random.Random(2)
     passage = prose(rng, 80)

@@ -115,6 +115,17 @@ def test_copies_that_only_their_original_links_are_one_component(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_pairs_with_little_in_common_but_a_common_passage_are_found(spark):
+    """Of 200 word runs 165 are in every text and 7 more only in the two of a pair."""
+    rng = random.Random(3)
+    passage, rows = prose(rng, 169), []
+    for _ in range(400):
+        both = prose(rng, 7)
+        rows += [(len(rows) + k, f"{passage} {both} {prose(rng, 28)}") for k in (0, 1)]
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_passages_are_removed_from_later_documents_only(spark):
     rng = random.Random(2)
     passage = prose(rng, 80)

@@ -1,7 +1,8 @@
 """Removing repeated passages with content-defined chunks.
 
-A gear rolling hash over the last 32 bytes decides where a text is cut, so that an insertion moves only the
-cuts beside it. Chunks hold about 45 bytes. A chunk whose digest occurs earlier in the corpus is repeated; runs
+A text is cut where a gear rolling hash over the last 16 bytes is less than at the 15 places on either side, so
+that an insertion moves only the cuts beside it. Chunks hold about 31 bytes and are rarely much longer, so that
+a passage of some 50 words always has cuts near both of its ends. A chunk whose digest occurs earlier in the corpus is repeated; runs
 of repeated chunks of at least ``min_bytes`` are removed, and shorter ones, such as a common phrase, stay.
 """
 
@@ -19,29 +20,43 @@ from marketlens.llm.arrays import SYMBOLS, mix, prefix_hash, range_hash, row_blo
 from marketlens.llm.scratch import Scratch
 from marketlens.llm.spans import merge, whole_characters, without
 
-LEAST, MOST = 16, 512
-#: A cut is made where these bits of the gear hash are zero: at one place in 32.
-CUT_BITS = np.uint32(0x1F << 27)
+MOST = 512
+#: Bytes that a gear hash covers, and places on either side of a cut that have no lesser hash.
+GEAR_BYTES, REACH = 16, 15
 GEAR = (SYMBOLS >> np.uint64(32)).astype(np.uint32)
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
-    """``h[i] = 2 * h[i - 1] + gear[data[i]]`` modulo 2**32, for all places at once by doubling."""
+    """``h[i] = 2 * h[i - 1] + gear[data[i]]`` modulo 2**32, of the last 16 bytes, by doubling."""
     h, span = GEAR[data], 1
-    while span < 32:
+    while span < GEAR_BYTES:
         h[span:] += h[:-span] << np.uint32(span)
         span *= 2
     return h
 
 
+def cut_places(data: np.ndarray) -> np.ndarray:
+    """The places after which ``data`` is cut: the first of the least gear hashes around it."""
+    h = gear_hash(data)
+    if len(h) <= 2 * REACH:
+        return np.zeros(0, dtype=np.int64)
+    least, have = h, 1
+    while have < REACH:
+        step = min(have, REACH - have)
+        least = np.minimum(least[:-step], least[step:])
+        have += step
+    own = h[REACH:-REACH]
+    return np.flatnonzero((own < least[: len(own)]) & (own <= least[REACH + 1 :])) + REACH
+
+
 def chunk_ends(cuts: list[int], start: int, end: int) -> list[int]:
-    """The ends of the chunks of ``[start, end)``: at the cuts, but with 16 to 512 bytes between them."""
+    """The ends of the chunks of ``[start, end)``: at the cuts, but at most 512 bytes apart."""
     out = []
     for cut in [*cuts, end]:
         while cut - start > MOST:
             start += MOST
             out.append(start)
-        if cut - start >= LEAST or cut == end > start:
+        if cut > start:
             out.append(cut)
             start = cut
     return out
@@ -53,10 +68,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for lo, hi in row_blocks(offsets):
             block, bounds = data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
-            cuts = np.flatnonzero(gear_hash(block) & CUT_BITS == 0) + 1
-            # The hash of a text's first bytes must not see the text before it.
-            early = np.searchsorted(bounds, cuts - 1, side="right") - 1
-            cuts = cuts[cuts - bounds[early] >= 32] if len(cuts) else cuts
+            cuts = cut_places(block)
+            # No hash that decides about a cut may see the text before or after.
+            own = np.searchsorted(bounds, cuts, side="right") - 1
+            cuts = cuts[(cuts - bounds[own] >= REACH + GEAR_BYTES - 1) & (cuts + REACH < bounds[own + 1])] + 1
             at, cuts = np.searchsorted(cuts, bounds), cuts.tolist()
             ends = [chunk_ends(cuts[at[r] : at[r + 1]], int(bounds[r]), int(bounds[r + 1])) for r in range(hi - lo)]
             count = np.array([len(e) for e in ends])

@@ -136,6 +136,14 @@ def test_passages_are_removed_from_later_documents_only(spark):
     assert all(r.n_removed > 0.5 * len(passage.encode()) for r in got if r.n_removed)
 
 
+def test_short_passages_are_removed_from_every_later_document(spark):
+    rng = random.Random(4)
+    passages = [prose(rng, 51) for _ in range(1000)]
+    rows = [(i, f"{prose(rng, 20)} {passages[i % 1000]} {prose(rng, 20)}") for i in range(2000)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == set(range(1000, 2000))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(12)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "test")).collect()

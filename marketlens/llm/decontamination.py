@@ -5,7 +5,8 @@
    two walks soon run in step again, so a small edit distance becomes a small Hamming distance.
 2. Bit sampling: a key is made of the words written at a few random steps. Several walks give several keys.
    Every window of an item is looked up by the windows at every fourth word of each document, so a leaked item
-   has many chances to be found.
+   has many chances to be found. Items of 8 to 10 words have fewer than four windows; for them documents are read
+   at as many more words as it takes to meet one.
 3. Each candidate is checked by the exact edit distance between the item and the best place near the window.
 
 Benchmark items are the stated query set. They go to the tasks in blocks of a fixed size, one pass over the
@@ -87,6 +88,8 @@ class Items:
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         self.keys, self.owner, self.place = keys[order], np.concatenate(owner)[order], np.concatenate(place)[order]
+        windows = [len(item) - LEAST_WORDS + 1 for item in self.words if len(item) >= LEAST_WORDS]
+        self.stride = min([STRIDE, *windows])
         self.seen = np.zeros(1 << 20, dtype=bool)
         self.seen[self.keys >> _FILTER_BITS] = True
 
@@ -110,7 +113,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items, percent: int) -> It
             hashes, _, bounds = words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
             best: dict[tuple[int, int], tuple[int, int]] = {}
             tried = set()
-            for item, begin in items.find(hashes, np.arange(0, len(hashes), STRIDE)):
+            for item, begin in items.find(hashes, np.arange(0, len(hashes), items.stride)):
                 want = items.words[item]
                 allowed = len(want) * percent // 100
                 row = int(np.searchsorted(bounds, max(begin, 0) + len(want) // 2, side="right")) - 1

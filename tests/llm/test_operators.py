@@ -144,6 +144,15 @@ def test_short_passages_are_removed_from_every_later_document(spark):
     assert {r.doc_id for r in got if r.n_removed} == set(range(1000, 2000))
 
 
+@pytest.mark.parametrize("size", [8, 9, 10])
+def test_short_benchmark_items_are_found_at_every_place(spark, size):
+    rng = random.Random(size)
+    item = prose(rng, size)
+    docs = spark.createDataFrame([(k, f"{prose(rng, 20 + k)} {item} {prose(rng, 30)}") for k in range(8)], "doc_id long, text string")
+    got = find_benchmark_passages(docs.coalesce(1), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.edits) for r in got} == {(k, 0) for k in range(8)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(12)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "test")).collect()

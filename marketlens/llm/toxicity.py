@@ -3,8 +3,8 @@
 1. Lexicons. Words and word beginnings that occur far more often in toxic than in clean labelled documents join
    a short list of common insults. They are dealt to voters by how telling
    they are: each votes toxic if a document has one of its terms.
-2. Label model. The voters' hit rates in either class are estimated by expectation maximisation on their votes
-   alone, starting from a majority. Voters whose votes go together beyond what the class explains share their
+2. Label model. The voters' hit rates in either class are estimated by expectation maximisation. It starts from the
+   given labels, which also count as one more voter of full weight. Voters whose votes go together beyond what the class explains share their
    weight. The result is a probability for each document that it is toxic.
 3. Classifier. A logistic regression on how many terms of each voter a text has, and how dense they are, is
    trained on these probabilities. It scores whole texts. Half a point is where the score agrees best with the labels.

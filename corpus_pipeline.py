@@ -22,7 +22,10 @@ from marketlens.llm.toxicity import score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_toxicity(docs, labels).where("score < 0.5").drop("score")
+    name = "toxicity"
+    while name in docs.columns:
+        name += "_"
+    return score_toxicity(docs, labels, score_col=name).where(F.col(name) < 0.5).drop(name)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +36,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those of which nothing remains go."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = remove_repeated_passages(docs, keep=others).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cut.where("n_removed = 0 or trim(text) != ''").select(docs.columns)
+    # Numbers stand in for the other columns' names, which may equal those of the result.
+    others = {c: f"column {k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    cut = remove_repeated_passages(docs.withColumnsRenamed(others), keep=tuple(others.values()))
+    cut = cut.where("n_removed = 0 or trim(text) != ''").withColumn("n_chars", F.length("text").cast("bigint"))
+    return cut.select("doc_id", "text", "n_chars", *others.values()).withColumnsRenamed({k: c for c, k in others.items()}).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import BASE, LOWER, NO_LETTER, mix, prefix_hash, range_hash, row_blocks, utf8, word_ranges
+from marketlens.llm.scratch import Scratch
 
 #: Common English insults, the seed voter's terms.
 INSULTS = (
@@ -77,23 +78,22 @@ class Lexicon:
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct terms of each document with its label."""
     for batch in batches:
-        whole, begin, bounds = terms(*utf8(batch.column("text")))
-        found, toxic = [np.zeros(0, np.uint64)], batch.column("toxic").to_numpy()
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            found.append(np.unique(np.concatenate([whole[a:b], begin[a:b]])))
-        label = np.repeat(toxic, [len(f) for f in found[1:]])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(found).view(np.int64)), pa.array(label.astype(np.int32))], names=["term", "toxic"]
-        )
+        data, offsets = utf8(batch.column("text"))
+        toxic = batch.column("toxic").to_numpy()
+        for lo, hi in row_blocks(offsets):
+            whole, begin, bounds = terms(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
+            found = [np.unique(np.concatenate([whole[a:b], begin[a:b]])) for a, b in zip(bounds[:-1], bounds[1:])]
+            label = np.repeat(toxic[lo:hi], [len(f) for f in found]).astype(np.int32)
+            term = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(label)], names=["term", "toxic"])
 
 
 def learn_lexicon(sample: DataFrame, size: int = 20_000) -> Lexicon:
     """Terms that mark toxic documents of ``sample`` (``text``, ``toxic``), and the seed list as voter 0.
 
     A term needs four toxic documents, and one in 100 of them, and must be 15 times as common in them as in clean
-    ones. Copies of a text count once.
+    ones.
     """
-    sample = sample.dropDuplicates(["text"])
     n = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     ratio = max(n.get(0, 0), 1) / max(n.get(1, 0), 1)
     counts = sample.mapInArrow(_sample_terms, "term bigint, toxic int").where("term != 0")
@@ -169,9 +169,14 @@ def in_held_out_fold(id_col: str = "doc_id"):
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    score_col: str = "score",
+    sample_rows: int = 20_000,
 ) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1; higher means likelier toxic.
+    """``docs`` with a score from 0 to 1 in ``score_col``, which replaces a column of that name; higher means likelier toxic.
 
     ``labels`` has the id and ``toxic`` (0 or 1). Rows with nulls and those of the held-out fold are never learned
     from. Of the others ``sample_rows`` are used, chosen by a hash of the id. Null and empty texts get the score of
@@ -185,6 +190,8 @@ def score_toxicity(
     sample = sample.join(F.broadcast(own), "labelled").select("text", "toxic")
     # The models must meet terms as in new texts, so each half is read with the lexicon of the other.
     sample = sample.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
+    # Written once, so that the documents aren't read again for every count.
+    sample = Scratch(docs.sparkSession, "toxicity").save(sample.dropDuplicates(["text"]))
     other = [learn_lexicon(sample.where(F.col("half") != k)) for k in (0, 1)]
     lexicon = learn_lexicon(sample)
 
@@ -195,7 +202,7 @@ def score_toxicity(
             hits = pa.array(list(np.where(half == 0, *both)), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([hits, batch.column("toxic")], names=["hits", "toxic"])
 
-    rows = sample.dropDuplicates(["text"]).mapInArrow(hit_rows, "hits array<double>, toxic int").collect()
+    rows = sample.mapInArrow(hit_rows, "hits array<double>, toxic int").collect()
     hits = np.array([r.hits for r in rows]).reshape(-1, VOTERS + 1)
     labels = np.array([r.toxic for r in rows], dtype=float)
     # Every voter is seen once with and once without a hit, so that tiny samples have a solution.
@@ -205,14 +212,13 @@ def score_toxicity(
     weights = logistic_regression(features(hits), chance)
     weights[0] -= best_threshold(features(hits) @ weights, labels)
     plain = docs.withColumn(text_col, F.col(text_col).cast("string"))
-    rest = [c for c in plain.columns if c != "score"]
-    inputs = plain.select(*rest)
+    inputs = plain.drop(score_col)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             odds = features(lexicon.hits(batch.column(text_col))) @ weights
             score = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*batch.schema.names, score_col])
 
-    schema = inputs.withColumn("score", F.lit(0.0)).schema
+    schema = inputs.withColumn(score_col, F.lit(0.0)).schema
     return inputs.mapInArrow(scores, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.plans import (
     approx,
     changes,
+    cleaning,
     customers,
     delivery,
     facts,
@@ -28,6 +29,7 @@ from marketlens.plans import (
 )
 from marketlens.session import configure, work_root
 from marketlens.sources import landing
+from marketlens.sources.csv_files import load_csv
 from marketlens.sources.export import run_reports
 from marketlens.sources.schema import SCHEMAS
 from marketlens.sources.storage import write_table
@@ -386,6 +388,40 @@ def export_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_reports({name: (lambda f=f: f(m)) for name, f in EXPORTED_REPORTS.items()}, out)
 
 
+def load_marketplace_csv(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Load ``<exports_dir>/<table>`` (CSV files) of the four tables; write them typed and return the customers."""
+    configure(spark)
+    paths = {table: os.path.join(exports_dir, table) for table in SCHEMAS}
+    return load_csv(spark, paths, run_dir(spark, "load_marketplace_csv")).customers
+
+
+def delivery_estimate_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between delivery and estimate per customer state: mean, extremes and exact percentiles."""
+    return delivery.delivery_estimate_accuracy(_m(spark, tables_dir))
+
+
+def clean_marketplace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean tables and a quarantine of all other rows; return rows per table and outcome."""
+    configure(spark)
+    raw = {name: read_table(spark, tables_dir, name) for name in cleaning.RULES}
+    return cleaning.outcome_counts(cleaning.clean_tables(raw, run_dir(spark, "clean_marketplace_tables")))
+
+
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the periods in which each order had one status."""
+    configure(spark)
+    history = changes.status_history(load_status_updates(spark, tables_dir))
+    path = os.path.join(run_dir(spark, "order_status_history"), "history")
+    write_table(history, path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def refresh_current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge stored orders, landed export files and the status feed into one current row per order; write them."""
+    m, out = _m(spark, tables_dir), run_dir(spark, "refresh_current_orders")
+    return changes.refresh_current_orders(m.orders, load_landing_lines(spark, tables_dir), load_status_updates(spark, tables_dir), out)
+
+
 def upsert_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the status change feed into the orders; write and return the merged table."""
     m = _m(spark, tables_dir)

@@ -8,12 +8,12 @@ estimate makes it neither late nor on time, but it stays in the counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.exact import MICROS_PER_DAY, days, div_round, mean_days, micros_sum, pct, wide_int
-from marketlens.functions.timecols import month_label, month_start
-from marketlens.operators.order_stats import continuous_percentiles
+from marketlens.functions.timecols import micros_between, month_label, month_start
+from marketlens.operators.order_stats import continuous_percentiles, grouped_percentiles
 from marketlens.plans.common import delivered_orders, delivery_micros, is_late, late_flag
 from marketlens.sources.schema import Marketplace
 
@@ -48,6 +48,15 @@ def delivery_stats(m: Marketplace) -> DataFrame:
     )
 
 
+def _interpolated_days(i: int) -> Column:
+    """The percentile at index ``i`` of durations in microseconds, as days with one decimal."""
+    lo, hi, frac = F.col(f"lo_{i}"), F.col(f"hi_{i}"), F.col(f"frac_{i}")
+    # lo + frac·(hi - lo) in units of 1e-10 µs, so the division is exact.
+    wide = "decimal(38,0)"
+    scaled = (lo.cast(wide) * wide_int(10**10) + (frac * 10**10).cast(wide) * (hi - lo).cast(wide)).cast(wide)
+    return div_round(scaled, wide_int(MICROS_PER_DAY * 10**10), 1)
+
+
 def delivery_percentiles(m: Marketplace) -> DataFrame:
     """Mean, median and 90th percentile of delivery days with the late share.
 
@@ -62,17 +71,7 @@ def delivery_percentiles(m: Marketplace) -> DataFrame:
         F.count(F.lit(1)).alias("total_delivered"),
     )
     pc = continuous_percentiles(d, "_us", [0.5, 0.9])
-
-    def interpolated(i: int):
-        lo, hi, frac = F.col(f"lo_{i}"), F.col(f"hi_{i}"), F.col(f"frac_{i}")
-        # lo + frac·(hi - lo) in units of 1e-10 µs, so the division is exact.
-        wide = "decimal(38,0)"
-        scaled = (
-            lo.cast(wide) * wide_int(10**10) + (frac * 10**10).cast(wide) * (hi - lo).cast(wide)
-        ).cast(wide)
-        return div_round(scaled, wide_int(MICROS_PER_DAY * 10**10), 1)
-
-    pcs = pc.select(F.struct(interpolated(0).alias("median"), interpolated(1).alias("p90"))).scalar()
+    pcs = pc.select(F.struct(_interpolated_days(0).alias("median"), _interpolated_days(1).alias("p90"))).scalar()
     return stats.select(
         mean_days(F.col("_sum"), F.col("total_delivered")).alias("avg_delivery_days"),
         pcs["median"].alias("median_delivery_days"),
@@ -174,3 +173,24 @@ def seller_delivery_performance(m: Marketplace) -> DataFrame:
         pct(F.col("late_orders"), F.col("orders")).alias("late_pct"),
         mean_days(F.col("_us_sum"), F.col("_us_n")).alias("avg_delivery_days"),
     )
+
+
+def delivery_estimate_accuracy(m: Marketplace) -> DataFrame:
+    """How many days before (or, negative, after) their estimate deliveries arrive, per customer state.
+
+    Mean, extremes and five exact percentiles. All states share one set of value buckets, so the deliveries of a
+    state that holds most of them are sorted by many tasks.
+    """
+    early = micros_between("order_delivered_customer_date", "order_estimated_delivery_date")
+    orders = delivered_orders(m.orders).select("customer_id", early.alias("_us")).where("_us is not null")
+    rows = orders.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+    found = grouped_percentiles(rows, "_us", [0.1, 0.25, 0.5, 0.75, 0.9], ["customer_state"])
+    names = ("p10_days", "p25_days", "median_days", "p75_days", "p90_days")
+    return found.select(
+        "customer_state",
+        F.col("n").alias("deliveries"),
+        mean_days(F.col("total"), F.col("n")).alias("avg_days"),
+        days(F.col("least")).alias("min_days"),
+        *[_interpolated_days(i).alias(name) for i, name in enumerate(names)],
+        days(F.col("greatest")).alias("max_days"),
+    )

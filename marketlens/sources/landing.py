@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.schema import ORDERS
@@ -110,6 +110,12 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "reject").select("file_name", "line_no", "line", "reason")
 
 
+def read_classified(spark: SparkSession, path: str) -> DataFrame:
+    """Classified lines that were stored by kind; the schema is given, as a kind may have no lines."""
+    orders = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDERS.fields)
+    return spark.read.schema(f"file_name string, line_no bigint, line string, reason string, {orders}, kind string").parquet(path)
+
+
 def ingest(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Write the typed orders and the quarantine of rejected lines under ``out_dir``.
 
@@ -121,7 +127,7 @@ def ingest(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     spark = lines.sparkSession
     staged = os.path.join(out_dir, "_classified")
     write_table(classify_lines(lines).where(F.col("kind").isin("valid", "reject")), staged, partition_by=["kind"])
-    classified = spark.read.parquet(staged)
+    classified = read_classified(spark, staged)
     if strict:
         bad = classified.where(F.col("kind") == "reject").limit(1).count()
         if bad:

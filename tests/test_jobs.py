@@ -4,7 +4,9 @@ exports resume after a stop, and views respect what already exists."""
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import os
+from importlib import resources
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -12,11 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import changes, delivery, sales, views
+from marketlens.plans import changes, cleaning, delivery, sales, views
 from marketlens.sources import landing
 from marketlens.sources.export import run_reports
+from marketlens.sources.schema import STATUS_UPDATES
 from marketlens.sources.tables import load_landing_lines, load_parquet, load_status_updates, table_path
 from marketlens.streaming import jobs as streams
+from marketlens.streaming import overdue
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 TABLES = "sf0.01"
@@ -201,7 +205,7 @@ def test_an_ingest_stopped_between_its_tables_is_completed(spark, tmp_path):
     # Lines made up for the test: one order and one line with too few fields.
     rows = [("f.csv", 2, "o1,c1,shipped,2022-01-01 10:00:00,,,,"), ("f.csv", 3, "o2,c2")]
     spark.createDataFrame(rows, "file_name string, line_no bigint, line string").coalesce(1).write.parquet(feed)
-    write, calls = streams._write_once, []
+    write, calls = streams.write_once, []
 
     def stop_at_rejects(df, root, batch_id, partition_by=None):
         calls.append(root)
@@ -209,12 +213,12 @@ def test_an_ingest_stopped_between_its_tables_is_completed(spark, tmp_path):
             raise RuntimeError("stopped for the test")
         write(df, root, batch_id, partition_by)
 
-    streams._write_once = stop_at_rejects
+    streams.write_once = stop_at_rejects
     try:
         with pytest.raises(Exception, match="stopped for the test"):
             streams.stream_order_file_ingest(spark, feed, out).awaitTermination()
     finally:
-        streams._write_once = write
+        streams.write_once = write
     streams.stream_order_file_ingest(spark, feed, out).awaitTermination()
     assert streams.ingested_orders(spark, out).count() == 1
     assert streams.ingested_rejects(spark, out).count() == 1
@@ -234,3 +238,103 @@ def test_long_durations_do_not_overflow(spark):
     for report in [*reports, sales.monthly_kpi]:
         row = report(m).first()
         assert row["avg_delivery_days"] > 3_600_000, report.__name__
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_overdue_shipments_equal_one_statement_over_the_whole_feed(spark, tmp_path, backwards):
+    tables = data_dir("odd")
+    items = load_parquet(spark, tables).order_items
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    staged = _land(table_path(tables, "order_status_updates"), feed, pieces=6)
+    _run_in_two_sittings(feed, staged[::-1] if backwards else staged, lambda: overdue.stream_overdue_shipments(spark, feed, items, out))
+    sql = resources.files("marketlens.streaming").joinpath("overdue_shipments.sql").read_text(encoding="utf-8")
+    _, want = rows_of_duck(duck(tables), sql)
+    assert want
+    assert_same_rows(rows_of_spark(overdue.overdue_shipments(spark, out)), want)
+
+
+def test_a_late_update_withdraws_an_overdue_order(spark, tmp_path):
+    at = lambda day: dt.datetime(2022, 5, day)
+    items = spark.createDataFrame([("a", at(5)), ("b", at(5)), ("b", at(9)), ("c", at(20))], "order_id string, shipping_limit_date timestamp_ntz")
+    feed, out, read = tmp_path / "feed", str(tmp_path / "out"), []
+    feed.mkdir()
+    update = lambda n, order, status, day, received: (n, order, status, at(day), None, "", at(received))
+    batches = [
+        [update(1, "a", "approved", 2, 2), update(2, "b", "approved", 2, 2), update(3, "c", "approved", 2, 2)],
+        [update(4, "c", "invoiced", 6, 6)],
+        [update(5, "b", "shipped", 7, 7)],
+        [update(6, "a", "canceled", 4, 10), (7, "c", "shipped", None, None, "", at(11))],
+    ]
+    for k, rows in enumerate(batches):
+        table = spark.createDataFrame(rows, STATUS_UPDATES).toArrow()
+        pq.write_table(table, feed / f"{k}.parquet")
+        overdue.stream_overdue_shipments(spark, str(feed), items, out).awaitTermination()
+        read.append(sorted((r.order_id, r.hours_overdue) for r in overdue.overdue_shipments(spark, out).collect()))
+    assert read == [[], [("a", None), ("b", None)], [("a", None), ("b", 48.0)], [("b", 48.0)]]
+
+
+def test_status_history_by_hand(spark):
+    at = lambda hour: dt.datetime(2022, 5, 1, hour)
+    rows = [(3, "a", "shipped", 5), (1, "a", "approved", 1), (2, "a", "approved", 2), (2, "a", "approved", 2), (4, "a", "canceled", 5)]
+    rows += [(5, "a", "shipped", 9), (6, "b", "shipped", None), (7, "c", "approved", 3)]
+    rows = [(n, order, status, hour and at(hour), None, "", at(9)) for n, order, status, hour in rows]
+    got = changes.status_history(spark.createDataFrame(rows, STATUS_UPDATES)).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("a", 1, "approved", at(1), at(5), False),
+        ("a", 2, "shipped", at(5), at(5), False),
+        ("a", 3, "canceled", at(5), at(9), False),
+        ("a", 4, "shipped", at(9), None, True),
+        ("c", 1, "approved", at(3), None, True),
+    ]
+
+
+def test_current_status_is_the_merged_one(spark):
+    tables = data_dir("odd")
+    updates = load_status_updates(spark, tables)
+    merged = changes.upsert_order_status(load_parquet(spark, tables).orders, updates).select("order_id", "order_status")
+    last = changes.status_history(updates).where("is_current").select("order_id", F.col("order_status").alias("last"))
+    assert last.count() == last.select("order_id").distinct().count() > 0
+    assert merged.join(last, "order_id").where("order_status != last").count() == 0
+
+
+def test_refresh_picks_one_row_and_can_be_repeated(spark, tmp_path):
+    tables = data_dir("odd")
+    m, lines, updates = load_parquet(spark, tables), load_landing_lines(spark, tables), load_status_updates(spark, tables)
+    first = changes.refresh_current_orders(m.orders, lines, updates, str(tmp_path / "first"))
+    # The same by a plain loop over all rows; None ranks lowest.
+    landed = landing.valid_orders(landing.classify_lines(lines)).select(*changes.ORDER_COLUMNS)
+    best: dict[str, tuple] = {}
+    order = (6, 5, 4, 3, 7, 2, 1)
+    rank = lambda r: [(r[k] is not None, r[k] if r[k] is not None else 0) for k in order]
+    for r in [tuple(r) for r in m.orders.unionByName(landed).collect()]:
+        if r[0] not in best or rank(r) > rank(best[r[0]]):
+            best[r[0]] = r
+    newest: dict[str, tuple] = {}
+    for u in updates.where("status_time is not null").collect():
+        newest[u.order_id] = max(newest.get(u.order_id, (dt.datetime.min, 0)), (u.status_time, u.update_id, u.order_status, u.delivered_customer_date), key=lambda x: x[:2])
+    for key, (_, _, status, delivered) in newest.items():
+        old = best.get(key, (key,) + (None,) * 7)
+        best[key] = (*old[:2], status, *old[3:6], delivered or old[6], old[7])
+    assert_same_rows(rows_of_spark(first), list(best.values()))
+    again = changes.refresh_current_orders(first, lines, updates, str(tmp_path / "again"))
+    assert_same_rows(rows_of_spark(again), rows_of_spark(first))
+    stopped = changes.refresh_current_orders(m.orders.limit(0), lines, updates, str(tmp_path / "first"))
+    assert stopped.count() == first.count()
+
+
+def test_cleaning_keeps_clean_tables_and_quarantines_the_rest(spark, tmp_path):
+    tables = data_dir("odd")
+    raw = {name: spark.read.parquet(table_path(tables, name)) for name in cleaning.RULES}
+    judged = cleaning.clean_tables(raw, str(tmp_path / "first"))
+    for name, table in raw.items():
+        assert_same_rows(rows_of_spark(judged[name].drop("outcome")), rows_of_spark(table))
+    clean = {name: df.where("outcome = 'kept'").drop("outcome") for name, df in judged.items()}
+    outcomes = cleaning.outcome_counts(cleaning.clean_tables(clean, str(tmp_path / "again"))).collect()
+    assert {r.outcome for r in outcomes} == {"kept"}
+    assert {r.table_name: r.row_count for r in outcomes} == {name: df.count() for name, df in clean.items()}
+
+
+def test_many_copies_of_a_row(spark):
+    rows = spark.range(25_001).select(F.lit("a").alias("k"), F.lit(None).cast("string").alias("v"))
+    counts = cleaning.judged_rows(rows, "k", None, None).groupBy("outcome").count().collect()
+    assert {r[0]: r[1] for r in counts} == {"kept": 1, "repeat": 25_000}

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.order_stats import continuous_percentiles, global_positions, ntile_of, values_at_ranks
+from marketlens.operators.order_stats import continuous_percentiles, global_positions, grouped_percentiles, ntile_of, values_at_ranks
 
 
 @pytest.mark.parametrize("n,buckets", [(1, 4), (2, 4), (10, 3), (257, 16), (1000, 64)])
@@ -52,3 +53,17 @@ def test_positions_and_tiles_equal_plain_ntile(spark, n):
     assert got == want
     positions = sorted(r["position"] for r in pos.collect())
     assert positions == list(range(n))
+
+
+def test_percentiles_of_groups_with_one_that_holds_most_rows(spark):
+    rows = [(None if k % 50 == 1 else "big" if k % 50 else "small", (k * 7919) % 3001 - 900, k) for k in range(5000)] + [("none", None, 0)]
+    df = spark.createDataFrame(rows, "g string, v int, k int")
+    probs = [0.0, 0.1, 0.5, 0.99, 1.0]
+    got = {r["g"]: r for r in grouped_percentiles(df, "v", probs, ["g"], buckets=16).collect()}
+    assert set(got) == {None, "big", "small"}
+    for g, r in got.items():
+        values = sorted(v for own, v, _ in rows if own == g)
+        assert (r["n"], r["total"], r["least"], r["greatest"]) == (len(values), sum(values), values[0], values[-1])
+        for i, p in enumerate(probs):
+            value = r[f"lo_{i}"] + float(r[f"frac_{i}"]) * (r[f"hi_{i}"] - r[f"lo_{i}"])
+            assert abs(value - np.quantile(values, p)) < 1e-6

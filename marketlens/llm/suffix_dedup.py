@@ -9,8 +9,10 @@ decides about the positions between them:
    sample's hash, the common context's hash and the place.
 2. Spark's external sort, which spills to disk, brings equal samples together. A tuple whose context
    occurs earlier is repeated as a whole. One that is first, and alone with its sample, is new as a whole.
-3. The few samples that occur in different contexts recur one level deeper: their windows are sorted
-   one by one.
+3. The samples that occur in different contexts recur with a longer common prefix. Each tuple is split into the
+   windows that reach far to the left of the sample and those that reach far to its right; either half has a core
+   of 66 bytes that all its windows hold. Halves whose core is alone are new.
+4. Of the halves that are left, windows are sorted one by one.
 
 A full suffix array of the corpus would take several times its size on disk; the tuples take less than
 the text itself. Nothing is gathered by key, so a string that a third of all documents hold costs one
@@ -91,11 +93,31 @@ def _tuples(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                     pa.array(ids[rows[own]].astype(np.int64)),
                     pa.array(first - bounds[own] + starts[own]),
                     pa.array((stop - first).astype(np.int32)),
+                    pa.array((sample[first] - first).astype(np.int32)),
                 ],
-                names=["gram", "context", "doc_id", "start", "windows"],
+                names=["gram", "context", "doc_id", "start", "windows", "lead"],
             )
 
 
+def _halves(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The two halves of each tuple's windows, with the hash of the bytes that all windows of the half hold."""
+    reach = (width - GRAM) // 2
+    for batch in batches:
+        batch = batch.filter(batch.column("tuples").is_valid())
+        found = [np.zeros((5, 0), np.int64)]
+        for doc, text, tuples in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "tuples"))):
+            prefix = prefix_hash(np.frombuffer(text.encode(), dtype=np.uint8))
+            gram, start, count, lead = np.array([(t["gram"], t["start"], t["windows"], t["lead"]) for t in tuples], dtype=np.int64).T
+            # Windows up to this one hold so many bytes before the sample, later ones at least as many after it.
+            middle = np.clip(start + lead - reach + 1, start, start + count)
+            for side, first, stop in ((0, start, middle), (1, middle, start + count)):
+                there = np.flatnonzero(first < stop)
+                at = (start + lead)[there] - (0 if side else reach)
+                core = mix(range_hash(prefix, at, at + GRAM + reach) + np.uint64(side)).view(np.int64)
+                found.append(np.stack([gram[there], core, np.full(len(there), doc), first[there], (stop - first)[there]]))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(found, axis=1))], names=["gram", "core", "doc_id", "start", "windows"])
+
+
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The windows of tuples whose sample has several contexts, one row each."""
     for batch in batches:
@@ -157,7 +179,7 @@ def remove_repeated_strings(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"))
     kinds = "gram bigint, context bigint, doc_id bigint, start bigint"
-    tuples = texts.mapInArrow(lambda b: _tuples(b, width), kinds + ", windows int")
+    tuples = texts.mapInArrow(lambda b: _tuples(b, width), kinds + ", windows int, lead int")
     # Sorted by gram, then context: a gram's neighbours show whether it has more than one context.
     along = Window.partitionBy("gram").orderBy("context", "doc_id", "start")
     lone = F.coalesce(F.lag("context").over(along), F.lead("context").over(along)).isNull()
@@ -167,8 +189,15 @@ def remove_repeated_strings(
     judged = scratch.save(_repeated(shared.withColumn("mixed", mixed)).where("earlier or mixed"))
 
     open_ones = judged.where("mixed and not earlier").groupBy("doc_id")
-    open_ones = open_ones.agg(F.collect_set(F.struct("gram", "start", "windows")).alias("tuples"))
-    # Both joins are left joins over the same columns, so that Spark shuffles the texts once.
+    open_ones = open_ones.agg(F.collect_set(F.struct("gram", "start", "windows", "lead")).alias("tuples"))
+    # All joins are left joins over the same columns, so that Spark shuffles the texts once.
+    halves = texts.join(open_ones, "doc_id", "left").mapInArrow(
+        lambda b: _halves(b, width), "gram bigint, core bigint, doc_id bigint, start bigint, windows bigint"
+    )
+    near = Window.partitionBy("gram", "core").orderBy("doc_id", "start")
+    shared = F.coalesce(F.lag("start").over(near), F.lead("start").over(near)).isNotNull()
+    open_ones = scratch.save(halves.withColumn("shared", shared).where("shared")).groupBy("doc_id")
+    open_ones = open_ones.agg(F.collect_list(F.struct(F.col("core").alias("gram"), "start", "windows")).alias("tuples"))
     single = texts.join(open_ones, "doc_id", "left").mapInArrow(lambda b: _windows(b, width), kinds)
     single = _repeated(single).where("earlier").select("doc_id", "start", F.lit(1).alias("windows"))
 

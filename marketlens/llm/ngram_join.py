@@ -156,15 +156,25 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     return ranges.sortWithinPartitions(*order).mapInArrow(_ahead, "a bigint, b bigint")
 
 
+def _among(texts: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts with one of ``ids``.
+
+    The ids are stored first: of a table Spark knows the size, and only sorts and shuffles the texts if it is large.
+    """
+    return texts.join(scratch.save(ids.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _links(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs of ``candidates`` whose texts are similar."""
     candidates = scratch.save(candidates.distinct())
-    ids = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = scratch.save(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    compared = scratch.save(_among(texts, candidates.select(F.explode(F.array("a", "b")).alias("doc_id")), scratch))
     a = compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     both = candidates.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(lambda batches: _similar(batches, percent), "a bigint, b bigint")
+    links = scratch.save(both.mapInArrow(lambda batches: _similar(batches, percent), "a bigint, b bigint"))
+    scratch.drop(compared)
+    scratch.drop(candidates)
+    return links
 
 
 def _all_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,18 +301,18 @@ def _join_crowded(texts: DataFrame, components: DataFrame, percent: int, scratch
     links = [components.select(F.col("node").alias("a"), F.col("component").alias("b")), _links(pairs, texts.select("doc_id", "text"), percent, scratch)]
 
     many = mixed.where(~few)
-    homes = scratch.save(texts.join(many.select("doc_id").distinct(), "doc_id", "left_semi"))
+    homes = scratch.save(_among(texts, many, scratch))
     hubs = many.groupBy("sign", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(F.min(F.struct("rare", "doc_id")).alias("hub"))
-    hubs = homes.join(hubs.select("hub.doc_id").distinct(), "doc_id", "left_semi")
+    hubs = _among(homes, hubs.select("hub.doc_id"), scratch)
     links += _links_of(hubs, homes, percent, scratch)
     components = connected_components(reduce(DataFrame.union, links), scratch)
 
     # Of two sets in different components at least one is outside the largest component of a group that both are in.
     many = scratch.save(_with_component(many.select("sign", "doc_id"), components))
     largest = many.groupBy("sign", "component").count().groupBy("sign").agg(F.max(F.struct("count", "component")).alias("most"))
-    apart = many.join(largest, "sign").where("component != most.component").select("doc_id").distinct()
+    apart = many.join(largest, "sign").where("component != most.component")
     homes = scratch.save(_with_component(homes.drop("component"), components))
-    links = _links_of(homes.join(apart, "doc_id", "left_semi"), homes, percent, scratch)
+    links = _links_of(_among(homes, apart, scratch), homes, percent, scratch)
     if not links:
         return components
     known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
@@ -327,6 +337,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             "doc_id bigint, n_shingles bigint, key1 bigint, key2 bigint, signs array<bigint>, samples array<bigint>",
         )
     )
+    if not table.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts = scratch.save(texts.dropDuplicates(["doc_id"]))
     equal = ["n_shingles", "key1", "key2"]
     first = table.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     signed = (
@@ -350,8 +362,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     some = crowded.where(F.pmod("sign", F.lit(ORDERS)) < FIRST_ORDERS)
     links = _links(pairs.union(_neighbours(some)), texts, percent, scratch)
     joined = connected_components(links, scratch)
-    signers = texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    joined = _join_crowded(signers, joined, percent, scratch)
+    joined = _join_crowded(_among(texts, crowded, scratch), joined, percent, scratch)
 
     groups = first.join(joined.withColumnRenamed("node", "first"), "first", "left")
     groups = groups.select(*equal, F.coalesce("component", "first").alias("component_id"))

@@ -8,6 +8,7 @@ items, and lines up the cells of tables in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -39,13 +40,17 @@ IMPLIED_ENDS = {
     "tbody": ({"tbody", "tfoot"}, {"table"}),
     "head": ({"body"}, set()),
 }
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
-_HIDDEN = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*(?:\"[^\"]*|'[^']*)"
-    r"(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*[\"']?hidden",
-    re.I,
-)
-_START = re.compile(r"\bstart\s*=\s*[\"']?(\d{1,9})")
+_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+#: The rest of a tag. Quotes only enclose a value after an equals sign. Nothing is tried twice, so time is linear.
+_REST = re.compile(r"(?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+|[\"'])*+>")
+_ATTRIBUTE = re.compile(r"([^\s=/\"'][^\s=/]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s]*+)))?+")
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+#: Elements nested more deeply stand side by side in the tree, and so many are looked at for an implied end.
+DEEPEST, NEAR = 200, 60
+#: Counts the open elements whose end may be implied, and the tags that may imply one.
+OPEN_ENDED = "?"
+_ENDING = BLOCKS | {"td", "th", "optgroup"}
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -58,40 +63,80 @@ class Node:
         self.tag, self.attributes, self.children = tag, attributes, []
 
 
+    def attribute(self, name: str) -> str | None:
+        """The value of an attribute, empty if it has none; None without the attribute."""
+        for found, *values in _ATTRIBUTE.findall(self.attributes):
+            if found.lower() == name:
+                return unescape("".join(values))
+        return None
+
+
 def parse(html: str) -> Node:
-    """The tree of a page; unknown, stray and missing tags never fail."""
+    """The tree of a page; unknown, stray and missing tags never fail. What follows a tag that never ends is lost."""
     root = Node("html")
-    stack, at = [root], 0
-    while match := _TOKEN.search(html, at):
-        if match.start() > at:
-            stack[-1].children.append(unescape(html[at : match.start()]))
-        at, tag = match.end(), (match[2] or "").lower()
-        if not tag:
+    stack, opened = [root], Counter()
+    at = begin = 0
+
+    def close(k: int) -> None:
+        for node in stack[k:]:
+            opened[node.tag] -= 1
+            opened[OPEN_ENDED] -= node.tag in IMPLIED_ENDS
+        del stack[k:]
+
+    while (at := html.find("<", at)) >= 0:
+        name = _NAME.match(html, at)
+        if not name and html[at + 1 : at + 2] not in ("!", "?", "/"):
+            at += 1
+            continue
+        if at > begin:
+            stack[-1].children.append(unescape(html[begin:at]))
+        if name:
+            rest = _REST.match(html, name.end())
+            end = rest.end() if rest else 0
+        elif html.startswith("<!--", at):
+            end = html.find("-->", at + 4) + 3 if html.find("-->", at + 4) >= 0 else 0
+        else:
+            end = html.find(">", at) + 1
+        if not end:
+            return root
+        closing, at, begin = html[at + 1] == "/", end, end
+        if not name:
             continue
-        if match[1]:
-            for k in range(len(stack) - 1, 0, -1):
+        tag = name[1].lower()
+        if closing:
+            for k in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[k].tag == tag:
-                    del stack[k:]
+                    close(k)
                     break
                 if stack[k].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
                     break
             continue
-        for k in range(len(stack) - 1, 0, -1):
-            ends, scope = IMPLIED_ENDS.get(stack[k].tag, ((), ()))
-            if tag in ends:
-                del stack[k:]
-            elif stack[k].tag in ("table", "ul", "ol", "dl", "select") or tag not in BLOCKS | {"td", "th", "optgroup"}:
+        for k in range(len(stack) - 1, max(0, len(stack) - NEAR), -1):
+            if not opened[OPEN_ENDED]:
+                break
+            if tag in IMPLIED_ENDS.get(stack[k].tag, ((),))[0]:
+                close(k)
+            elif stack[k].tag in ("table", "ul", "ol", "dl", "select") or tag not in _ENDING:
                 break
-        node = Node(tag, match[3])
-        stack[-1].children.append(node)
+        node = Node(tag, html[name.end() : end - 1])
+        if len(stack) < DEEPEST or tag in VOID or tag in RAW or _hidden(node):
+            stack[-1].children.append(node)
+        else:
+            node.children = stack[-1].children
+            if tag in BLOCKS:
+                node.children.append(Node("br"))
         if tag in RAW:
-            end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
-            content = html[at : end.start() if end else len(html)]
+            last = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.I).search(html, at)
+            content = html[at : last.start() if last else len(html)]
             node.children.append(unescape(content) if tag in ("textarea", "title") else content)
-            at = end.end() if end else len(html)
-        elif tag not in VOID and len(stack) < 400:
+            at = begin = html.find(">", last.end()) + 1 if last else 0
+            if not at:
+                return root
+        elif tag not in VOID:
             stack.append(node)
-    stack[-1].children.append(unescape(html[at:]))
+            opened[tag] += 1
+            opened[OPEN_ENDED] += tag in IMPLIED_ENDS
+    stack[-1].children.append(unescape(html[begin:]))
     return root
 
 
@@ -99,23 +144,29 @@ class Page:
     """Lines of text with the blank lines that blocks ask for."""
 
     def __init__(self):
-        self.lines, self.line, self.gap = [], "", 0
+        self.lines, self.line, self.gap = [], [], 0
 
     def text(self, text: str, kept: bool = False) -> None:
         if not kept:
             text = _SPACE.sub(" ", text)
-            if not self.line or self.line.endswith((" ", "\n")):
+            if not self.line or self.line[-1].endswith((" ", "\n")):
                 text = text.lstrip(" ")
         if text:
-            self.line += text
+            self.line.append(text)
+
+    def line_break(self) -> None:
+        while self.line and self.line[-1].endswith(" "):
+            if last := self.line.pop().rstrip(" "):
+                self.line.append(last)
+        self.line.append("\n")
 
     def end_line(self, gap: int = 0) -> None:
-        if self.line.strip():
+        line, self.line = "".join(self.line), []
+        if line.strip():
             if self.lines and self.gap:
                 self.lines.append("")
-            self.lines += self.line.rstrip().split("\n")
+            self.lines += line.rstrip().split("\n")
             self.gap = 0
-        self.line = ""
         self.gap = max(self.gap, gap)
 
     def result(self) -> str:
@@ -123,24 +174,46 @@ class Page:
         return "\n".join(self.lines)
 
 
-def _rows(node: Node) -> Iterator[Node]:
-    for child in node.children:
-        if isinstance(child, Node) and not _hidden(child):
-            if child.tag == "tr":
-                yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                yield from _rows(child)
+def _hidden(node: Node) -> bool:
+    if node.tag in NEVER_SHOWN:
+        return True
+    if not node.attributes or not _MAY_HIDE.search(node.attributes):
+        return False
+    return node.attribute("hidden") is not None or bool(_NOT_SHOWN.search(node.attribute("style") or ""))
 
 
-def _hidden(node: Node) -> bool:
-    return node.tag in NEVER_SHOWN or bool(node.attributes and _HIDDEN.search(node.attributes))
+def _sort_out(node: Node, rows: list[list[Node]], others: list, in_row: bool = False) -> bool:
+    """Deal the content of a table to ``rows`` of cells and to ``others``, which browsers show before the table.
+
+    Cells without a row begin one. Forms and parts of the table may stand between a row and its cells. Returns whether
+    a cell that follows belongs to the last row.
+    """
+    for child in node.children:
+        if isinstance(child, str):
+            others.append(child)
+        elif child.tag in ("td", "th"):
+            if not _hidden(child):
+                rows += [] if in_row else [[]]
+                rows[-1].append(child)
+                in_row = True
+        elif _hidden(child) or child.tag in ("colgroup", "col"):
+            continue
+        elif child.tag == "tr":
+            rows.append([])
+            _sort_out(child, rows, others, True)
+            in_row = False
+        elif child.tag in ("thead", "tbody", "tfoot"):
+            _sort_out(child, rows, others)
+            in_row = False
+        elif child.tag == "form":
+            in_row = _sort_out(child, rows, others, in_row)
+        else:
+            others.append(child)
+    return in_row
 
 
-def _table(node: Node, page: Page) -> None:
-    cells = []
-    for row in _rows(node):
-        own = [c for c in row.children if isinstance(c, Node) and c.tag in ("td", "th") and not _hidden(c)]
-        cells.append([render(c).split("\n") for c in own])
+def _table(rows: list[list[Node]], page: Page) -> None:
+    cells = [[render(c).split("\n") for c in row] for row in rows]
     columns = max(map(len, cells), default=0)
     widths = [max((len(line) for row in cells if k < len(row) for line in row[k]), default=0) for k in range(columns)]
     for row in cells:
@@ -157,7 +230,7 @@ def _lay_out(node: Node, page: Page, depth: int, kept: bool, marks: Iterator[str
             continue
         tag = child.tag
         if tag == "br":
-            page.line = page.line.rstrip(" ") + "\n"
+            page.line_break()
             continue
         if _hidden(child) or tag in VOID:
             if tag == "hr":
@@ -167,20 +240,19 @@ def _lay_out(node: Node, page: Page, depth: int, kept: bool, marks: Iterator[str
         if tag in BLOCKS:
             page.end_line(gap)
         if tag == "table":
-            for part in child.children:
-                if isinstance(part, str) or part.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup"):
-                    holder = Node("div")
-                    holder.children = [part]
-                    _lay_out(holder, page, depth, kept)
+            rows, before = [], Node("div")
+            _sort_out(child, rows, before.children)
+            _lay_out(before, page, depth, kept)
             page.end_line()
-            _table(child, page)
+            _table(rows, page)
         elif tag in ("ul", "ol"):
-            first = int(m[1]) if (m := _START.search(child.attributes)) else 1
+            start = child.attribute("start") or ""
+            first = int(start) if re.fullmatch("[0-9]{1,9}", start) else 1
             numbers = iter(range(first, 1 << 62))
             _lay_out(child, page, depth + 1, kept, (f"{n}. " for n in numbers) if tag == "ol" else iter(lambda: "- ", ""))
         else:
             if tag == "li":
-                page.line = "  " * max(depth - 1, 0) + (next(marks) if marks else "- ")
+                page.line = ["  " * max(depth - 1, 0) + (next(marks) if marks else "- ")]
             _lay_out(child, page, depth, kept or tag in ("pre", "textarea"))
             if tag in ("td", "th"):
                 page.text(" ")

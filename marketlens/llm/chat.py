@@ -21,18 +21,19 @@ def rotate_perspectives(
     text: str = "text",
     system: str = "system",
 ) -> DataFrame:
-    """One row per conversation, speaker and part of 512 turn numbers.
+    """One row per conversation, part of 512 turn numbers and speaker who has a turn in it.
 
-    Returns ``conv_id``, ``perspective`` (the speaker who is the assistant), ``part``, ``n_turns``, ``text`` and
+    Later parts open with the first system turn of the conversation. Returns ``conv_id``, ``perspective`` (the speaker who is the assistant), ``part``, ``n_turns``, ``text`` and
     ``learned``: the ranges of characters (start, end) to learn, which hold the assistant's words and end marks.
     A turn reads ``<|assistant|>``, ``<|system|>`` or ``<|user name=...|>``, a line break, the words and
-    ``<|end|>`` with a line break. These marks inside names and words are broken by a space after ``<``.
+    ``<|end|>`` with a line break. These marks inside names and words are broken by a space after ``<``; in names ``|>`` and line breaks are broken as well.
 
     A null speaker is named ``unknown`` and a null text is empty. A null turn number counts as 0. Turns with the same
     number follow each other by speaker and text, and repeated rows stay. Conversations with no speaker but
     the system have no row. Rows without a conversation id form one conversation. Other columns are ignored.
     """
     plain = lambda c: F.regexp_replace(F.coalesce(c.cast("string"), F.lit("")), r"<\|", "< |")
+    named = lambda c: F.regexp_replace(F.regexp_replace(plain(c), r"\|>", "| >"), r"[\r\n]+", " ")
     name = F.coalesce(F.col(speaker).cast("string"), F.lit("unknown"))
     number = F.coalesce(F.col(turn).cast("bigint"), F.lit(0))
     rows = turns.select(
@@ -42,15 +43,23 @@ def rotate_perspectives(
         name.alias("speaker"),
         plain(F.col(text)).alias("words"),
     )
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "words"))).alias("turns"))
-    speakers = rows.where(F.col("speaker") != system).select(F.col("conv_id").alias("of"), F.col("speaker").alias("perspective"))
-    views = parts.join(speakers.distinct(), F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
+    said = F.struct("turn", "speaker", "words")
+    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(said)).alias("turns"))
+    parts = parts.withColumn("n_turns", F.size("turns"))
+    scenes = rows.where(F.col("speaker") == system).groupBy(F.col("conv_id").alias("of"))
+    scenes = scenes.agg(F.min("part").alias("opening"), F.min(said).alias("scene"))
+    parts = parts.join(scenes, F.col("conv_id").eqNullSafe(F.col("of")), "left").withColumn(
+        "turns", F.when(F.col("opening") < F.col("part"), F.concat(F.array("scene"), "turns")).otherwise(F.col("turns"))
+    )
+    # A speaker who is silent in a part has nothing to learn from it.
+    others = F.array_distinct(F.filter(F.col("turns")["speaker"], lambda s: s != system))
+    views = parts.withColumn("perspective", F.explode(others))
 
     own = lambda t: t["speaker"] == F.col("perspective")
     label = lambda t: (
         F.when(own(t), F.lit("<|assistant|>\n"))
         .when(t["speaker"] == system, F.lit("<|system|>\n"))
-        .otherwise(F.concat(F.lit("<|user name="), plain(t["speaker"]), F.lit("|>\n")))
+        .otherwise(F.concat(F.lit("<|user name="), named(t["speaker"]), F.lit("|>\n")))
     )
     end = F.lit("<|end|>\n")
     pieces = F.transform(
@@ -70,7 +79,7 @@ def rotate_perspectives(
         "conv_id",
         "perspective",
         "part",
-        F.size("turns").alias("n_turns"),
+        "n_turns",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["label"], p["words"])), "").alias("text"),
         F.aggregate("pieces", start, advance, lambda s: s["spans"]).alias("learned"),
     )

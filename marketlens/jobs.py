@@ -21,6 +21,7 @@ from marketlens.plans import (
     delivery,
     facts,
     headline,
+    learned,
     payments,
     quality,
     sales,
@@ -388,6 +389,16 @@ def export_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_reports({name: (lambda f=f: f(m)) for name, f in EXPORTED_REPORTS.items()}, out)
 
 
+def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People with their recency, frequency and spend, and the learned segment they belong to."""
+    return learned.rfm_kmeans_segments(_m(spark, tables_dir))
+
+
+def late_delivery_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of the latest orders to arrive late, from what was known at purchase, beside the outcome."""
+    return learned.late_delivery_classifier(_m(spark, tables_dir))
+
+
 def load_marketplace_csv(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Load ``<exports_dir>/<table>`` (CSV files) of the four tables; write them typed and return the customers."""
     configure(spark)

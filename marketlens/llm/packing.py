@@ -4,7 +4,7 @@
 2. The histogram of piece lengths (at most one row per length) goes to the driver, where a configuration
    linear program over it is solved: a configuration is a multiset of lengths that fit one sequence. Multiplicative
    weights price the lengths, and an unbounded knapsack finds the configuration of the greatest price.
-   Configurations are used in whole numbers as they are found; the rest is packed best-fit.
+   The solution is rounded to whole sequences; short pieces and the remainder are packed best-fit.
 3. Spark ranks the pieces within their length, and each takes the place that the plan has for its rank.
 
 The plan's size depends on the sequence length, not on the corpus.
@@ -29,6 +29,8 @@ from marketlens.llm.scratch import Scratch
 from marketlens.llm.word_tokens import WordEncoder
 
 SALTS = 64
+# The linear program tells lengths apart by this part of a sequence, or exactly if there are only a few.
+UNITS, FEW_LENGTHS = 128, 32
 
 
 @cache
@@ -78,38 +80,85 @@ def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -
     return found
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = 100) -> list[tuple[Counter, int]]:
-    """Configurations (length: count) and how many sequences use each, covering the histogram exactly."""
-    left = Counter({k: n for k, n in histogram.items() if n})
-    plan: list[tuple[Counter, int]] = []
-    if left[capacity]:
-        plan.append((Counter({capacity: 1}), left.pop(capacity)))
-    lengths = np.array(sorted(k for k in left if left[k]), dtype=np.int64)
-    total = np.array([left[k] for k in lengths.tolist()], dtype=float)
-    weight = np.ones(len(lengths))
-    for _ in range(rounds if len(lengths) else 0):
-        have = np.array([left[k] for k in lengths.tolist()])
-        live = have > 0
-        if not live.any():
-            break
-        # Lengths of which much is left to place grow dearer; the price per token decides.
-        weight *= np.exp(0.5 * (have / total - have[live].sum() / total[live].sum()))
-        found = best_configuration(lengths[live], (lengths * (1 + 0.05 * weight / weight[live].max()))[live], capacity)
-        items = Counter({int(lengths[live][k]): n for k, n in found.items()})
-        times = min(left[k] // n for k, n in items.items())
-        if times:
-            times = max(1, times // 2)
-            plan.append((items, times))
-            left.subtract({k: n * times for k, n in items.items()})
-        else:
-            weight[np.isin(lengths, [k for k, n in items.items() if left[k] < n])] *= 0.5
-    plan += best_fit(left, capacity)
-    return plan
+def solve_configurations(
+    sizes: np.ndarray, wanted: np.ndarray, capacity: int, accuracy: float = 0.3
+) -> dict[tuple[tuple[int, int], ...], float]:
+    """A fractional solution of the configuration linear program: how many sequences use each configuration.
 
-
-def best_fit(left: Counter, capacity: int) -> list[tuple[Counter, int]]:
-    """Best-fit decreasing on a histogram: sequences with equal room are filled together."""
+    The program asks for the fewest sequences that hold ``wanted[k]`` pieces of each ``sizes[k]`` (ascending). By
+    multiplicative weights, the price of a size falls exponentially with the share of its pieces that are covered;
+    the knapsack finds the configuration of greatest price, which is then used for a part of the pieces.
+    A configuration is given as (index of size, count) pairs. Smaller ``accuracy`` values take more steps.
+    """
+    use: Counter = Counter()
+    cover = np.zeros(len(sizes))
+    goal = np.log(len(sizes) + 1) / accuracy
+    while len(sizes) and cover.min() < goal:
+        live = np.flatnonzero(cover < goal)
+        prices = np.exp(cover.min() - cover[live]) / wanted[live]
+        found = best_configuration(sizes[live], prices, capacity)
+        items = tuple(sorted((int(live[k]), n) for k, n in found.items()))
+        step = accuracy * min(wanted[k] / n for k, n in items)
+        use[items] += step
+        for k, n in items:
+            cover[k] += n * step / wanted[k]
+    return {items: times / cover.min() for items, times in use.items()}
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """Configurations (length: count) and how many sequences use each, covering the histogram exactly.
+
+    The linear program covers lengths above a sixteenth of a sequence. If they are many, it takes them rounded up to
+    1/128 of a sequence. Its solution is rounded to whole sequences so that running totals keep to it. Short pieces, and what rounding left over, then go
+    best-fit into the room that is left and into new sequences.
+    """
+    left = Counter({k: n for k, n in histogram.items() if n})
+    short = capacity // 16
+    unit = max(1, capacity // UNITS) if sum(k > short for k in left) > FEW_LENGTHS else 1
+    # A little room is kept free for short pieces if there are enough of them to fill it.
+    tokens, short_tokens = (sum(k * n for k, n in left.items() if k <= top) for top in (capacity, short))
+    room = capacity // unit - (unit > 1 and short_tokens * capacity >= 2 * unit * tokens)
+    classes: dict[int, list[int]] = {}
+    for length in sorted(left):
+        if length > short and -(-length // unit) <= room:
+            classes.setdefault(-(-length // unit), []).append(length)
+    wanted = np.array([sum(left[k] for k in own) for own in classes.values()], dtype=float)
+    solution = solve_configurations(np.array([*classes], dtype=np.int64), wanted, room)
+    pools = [*classes.values()]
     rooms: dict[int, list[tuple[Counter, int]]] = {}
+    total, rounded = 0.0, 0
+    for items, share in sorted(solution.items(), key=lambda entry: -entry[1]):
+        total += share
+        times, rounded = round(total) - rounded, round(total)
+        while times and (drawn := _draw(items, pools, left)):
+            used = min(times, *(left[k] // n for k, n in drawn.items()))
+            left.subtract({k: n * used for k, n in drawn.items()})
+            rooms.setdefault(capacity - sum(k * n for k, n in drawn.items()), []).append((drawn, used))
+            times -= used
+    return best_fit(left, capacity, rooms)
+
+
+def _draw(items: tuple[tuple[int, int], ...], pools: list[list[int]], left: Counter) -> Counter:
+    """Lengths for one sequence of a configuration: the longest of each class that are left."""
+    drawn: Counter = Counter()
+    for k, n in items:
+        while pools[k] and not left[pools[k][-1]]:
+            pools[k].pop()
+        for length in reversed(pools[k]):
+            got = min(n, left[length])
+            if got:
+                drawn[length] = got
+                n -= got
+            if not n:
+                break
+    return drawn
+
+
+def best_fit(left: Counter, capacity: int, rooms: dict[int, list[tuple[Counter, int]]]) -> list[tuple[Counter, int]]:
+    """Best-fit decreasing on a histogram: sequences with equal room are filled together.
+
+    ``rooms`` holds sequences that are already begun, by the room left in them.
+    """
     for length in sorted((k for k in left if left[k] > 0), reverse=True):
         need = left[length]
         while need:

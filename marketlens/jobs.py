@@ -23,6 +23,8 @@ from marketlens.plans import (
     headline,
     learned,
     payments,
+    people,
+    planning,
     quality,
     sales,
     sellers,
@@ -418,6 +420,39 @@ def clean_marketplace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.outcome_counts(cleaning.clean_tables(raw, run_dir(spark, "clean_marketplace_tables")))
 
 
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return one clean customer record per person."""
+    master = people.customer_master(_m(spark, tables_dir))
+    path = os.path.join(run_dir(spark, "customer_master"), "customers")
+    write_table(master, path)
+    return spark.read.schema(master.schema).parquet(path)
+
+
+def late_delivery_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late deliveries per customer state by late or timely hand-over, with mean days per stage."""
+    return planning.late_delivery_causes(_m(spark, tables_dir))
+
+
+def daily_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders waiting in each stage at the end of each day."""
+    return planning.daily_order_backlog(_m(spark, tables_dir))
+
+
+def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered item revenue per product category."""
+    return planning.category_revenue(_m(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def free_shipping_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight given up per customer state if orders over a threshold shipped free."""
+    return planning.free_shipping_impact(_m(spark, tables_dir))
+
+
+def seller_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of sellers active in each month after their first delivered sale."""
+    return planning.seller_cohort_retention(_m(spark, tables_dir))
+
+
 def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the periods in which each order had one status."""
     configure(spark)

@@ -20,6 +20,7 @@ PROJECT_TABLES = (
     "order_payments",
     "order_status_updates",
     "orders_landing",
+    "products",
 )
 
 

@@ -20,6 +20,7 @@ from marketlens.plans import (
     customers,
     delivery,
     facts,
+    forecasts,
     headline,
     learned,
     payments,
@@ -448,6 +449,16 @@ def free_shipping_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.free_shipping_impact(_m(spark, tables_dir))
 
 
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly units per product: the last eight weeks with their forecast, and the next eight."""
+    return forecasts.product_demand_forecast(_m(spark, tables_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered revenue of the last three months with its forecast, and of the next three."""
+    return forecasts.monthly_revenue_forecast(_m(spark, tables_dir))
+
+
 def seller_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of sellers active in each month after their first delivered sale."""
     return planning.seller_cohort_retention(_m(spark, tables_dir))

@@ -1,12 +1,15 @@
 """Approximate reports for very large data: sketches in place of exact distinct counts and sorts.
 
 Each uses a mergeable sketch that Spark combines map-side, so memory per task
-stays fixed however large the input grows: HyperLogLog++ for distinct people
-and the Greenwald-Khanna quantile summary for percentiles.
+stays fixed however large the input grows: HyperLogLog++ for distinct people,
+the Greenwald-Khanna quantile summary for percentiles, and frequent-items sketches
+for top products.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +62,15 @@ def approx_order_total_quantiles(m: Marketplace, accuracy: int = QUANTILE_ACCURA
 
 
 def approx_top_products(m: Marketplace, min_share: float = 0.01) -> DataFrame:
-    """Products holding at least ``min_share`` of all order lines, with their line counts.
+    """Products holding at least ``min_share`` of all order lines, with estimated line counts.
 
-    Line counts per product are combined map-side, so each task ships one
-    partial count per product it saw; the counts reported are exact, which is
-    within any allowed error. A product is reported when its share reaches
-    three quarters of ``min_share``, the middle of the band where either
-    answer is acceptable.
+    Each task keeps a frequent-items sketch of bounded size, and only the sketches are merged, however many products
+    there are. Estimates are off by at most ``min_share`` / 25 of all lines. A product is reported when its estimated
+    share reaches three quarters of ``min_share``, the middle of the band where either answer is acceptable.
     """
-    per_product = m.order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    n = m.order_items.agg(F.count(F.lit(1))).scalar()
-    return per_product.where(F.col("approx_rows") * 4 >= n * F.lit(3 * min_share)).select(
-        "product_id", F.col("approx_rows").cast("bigint").alias("approx_rows")
+    # Fewer than 2 / min_share products can reach the reported share.
+    top = f"approx_top_k(product_id, {math.ceil(2 / min_share)}, {math.ceil(100 / min_share)})"
+    found = m.order_items.agg(F.expr(top).alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.col("n") * F.lit(0.75 * min_share)).select(
+        F.col("item").alias("product_id"), F.col("count").cast("bigint").alias("approx_rows")
     )

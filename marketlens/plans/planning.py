@@ -100,15 +100,15 @@ def category_revenue(m: Marketplace, products: DataFrame) -> DataFrame:
     A product listed under different categories has none, and repeated product rows don't multiply its items.
     """
     categories = products.groupBy("product_id").agg(only_value("product_category").alias("product_category"))
-    # Lines are collapsed per product and order first: a very popular product meets its category once per order.
-    lines = m.order_items.groupBy("order_id", "product_id").agg(
+    delivered = delivered_orders(m.orders).groupBy("order_id").agg(F.count(F.lit(1)).alias("times"))
+    # The join leaves each order's items in one place, so collapsing them per product needs no further shuffle.
+    lines = m.order_items.join(delivered, "order_id").groupBy("order_id", "product_id", "times").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("price").alias("price"),
         F.count("price").alias("priced"),
         F.sum("freight_value").alias("freight"),
     )
-    delivered = delivered_orders(m.orders).groupBy("order_id").agg(F.count(F.lit(1)).alias("times"))
-    rows = lines.join(delivered, "order_id").join(categories, "product_id", "left")
+    rows = lines.join(categories, "product_id", "left")
     amount = "decimal(38,2)"
     per_order = rows.groupBy("product_category", "order_id").agg(
         F.sum(F.col("n") * F.col("times")).alias("n"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,12 @@ def test_top_products_band(m):
             assert p not in got
     for p, c in got.items():
         assert abs(c - counts[p]) <= 0.005 * n
+
+
+def test_top_products_among_very_many(spark, m):
+    # Made-up sales: three popular products among 300,000 that sell once or twice.
+    shares = F.when(F.col("id") % 20 == 0, "a").when(F.col("id") % 50 == 1, "b").when(F.col("id") % 400 == 2, "c")
+    sales = spark.range(600_000).select(F.coalesce(shares, F.concat(F.lit("p"), (F.col("id") / 2).cast("int"))).alias("product_id"))
+    got = {r[0]: r[1] for r in approx.approx_top_products(replace(m, order_items=sales)).collect()}
+    assert set(got) == {"a", "b"}
+    assert abs(got["a"] - 30_000) <= 240 and abs(got["b"] - 12_000) <= 240

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
     approx,
+    baskets,
     changes,
     cleaning,
     customers,
@@ -459,6 +460,11 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.monthly_revenue_forecast(_m(spark, tables_dir))
 
 
+def cart_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Further products to offer for carts of one or two products."""
+    return baskets.cart_suggestions(_m(spark, tables_dir))
+
+
 def seller_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of sellers active in each month after their first delivered sale."""
     return planning.seller_cohort_retention(_m(spark, tables_dir))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.plans.customers import CustomerThresholds
 from marketlens.sources.tables import table_path
 
 MONTHLY_KPI_VIEW = "vw_monthly_kpi"
@@ -53,22 +54,24 @@ WITH people AS (
   JOIN parquet.`{order_payments}` p ON p.order_id = o.order_id
   WHERE order_status = 'delivered' GROUP BY customer_unique_id, customer_state
 )
-SELECT *, CASE WHEN total_orders >= 3 AND total_spent >= 500 THEN 'VIP'
-               WHEN total_orders >= 2 OR total_spent >= 200 THEN 'Loyal'
-               WHEN total_orders = 1 AND total_spent >= 100 THEN 'Promising'
+SELECT *, CASE WHEN total_orders >= {rules.vip_orders} AND total_spent >= {rules.vip_spent} THEN 'VIP'
+               WHEN total_orders >= {rules.loyal_orders} OR total_spent >= {rules.loyal_spent} THEN 'Loyal'
+               WHEN total_orders = 1 AND total_spent >= {rules.promising_spent} THEN 'Promising'
                ELSE 'One-Time Buyer' END AS customer_segment
 FROM people
 """
 
 
-def register_views(spark: SparkSession, tables_dir: str, replace: bool) -> list[str]:
+def register_views(
+    spark: SparkSession, tables_dir: str, replace: bool, rules: CustomerThresholds = CustomerThresholds()
+) -> list[str]:
     """Register both views; with ``replace`` False an existing view of a name is left as it is."""
     tables = ("customers", "orders", "order_items", "order_payments")
     paths = {t: table_path(tables_dir, t) for t in tables}
     reports = {MONTHLY_KPI_VIEW: MONTHLY_KPI_SQL, CUSTOMER_SEGMENTS_VIEW: CUSTOMER_SEGMENTS_SQL}
     for name, text in reports.items():
         if replace or not spark.catalog.tableExists(name):
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text.format(**paths)}")
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text.format(rules=rules, **paths)}")
     return list(reports)
 
 

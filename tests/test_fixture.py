@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketlens.plans import customers, delivery, payments, sales, sellers
+from marketlens.plans import customers, delivery, headline, payments, sales, sellers
 from marketlens.sources.schema import Marketplace
 
 
@@ -102,6 +102,13 @@ def test_high_value_threshold_position(m):
     assert [r[0] for r in got] == ["o1"] and got[0][1] == 110.0
 
 
+def test_headline_metrics(m):
+    # Revenue falls from 150.01 to 50.00; 3 of 4 orders with items are from SP; 3 of 6 uses of a payment type are by
+    # card, 2 of 3 card payments in full; 3 of 4 baskets hold one item; freight is 30.00 of 200.01.
+    got = rows(headline.headline_metrics(m, month="2018-02", states=("SP",)))
+    assert got == [(-66.67, 75.0, 50.0, 66.67, 75.0, "16", 15.0)]
+
+
 def test_windows_step_over_rows(m):
     assert [r[2] for r in rows(sales.moving_average_revenue(m))] == [150.01, 100.01]
     assert [r[3] for r in rows(sales.revenue_growth(m))] == [None, -66.67]

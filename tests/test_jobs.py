@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import changes, cleaning, delivery, sales, views
+from marketlens.plans import changes, cleaning, customers, delivery, sales, views
 from marketlens.sources import landing
 from marketlens.sources.export import run_reports
 from marketlens.sources.schema import STATUS_UPDATES
@@ -152,6 +152,19 @@ def test_export_all_reports_counts(spark):
         assert counts[name] == build(m).count(), name
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_views_return_the_rows_of_their_reports(spark, folder):
+    rules = customers.CustomerThresholds(vip_orders=2, vip_spent=300, loyal_spent=150, promising_spent=60)
+    m = load_parquet(spark, data_dir(folder))
+    views.register_views(spark, data_dir(folder), replace=True, rules=rules)
+    reports = {
+        views.MONTHLY_KPI_VIEW: sales.monthly_kpi(m),
+        views.CUSTOMER_SEGMENTS_VIEW: customers.customer_segments(m, rules),
+    }
+    for name, report in reports.items():
+        assert_same_rows(rows_of_spark(spark.table(name).select(*report.columns)), rows_of_spark(report))
+
+
 def test_views_keep_existing_and_replace(spark):
     tables = data_dir("sf0.001")
     m = load_parquet(spark, tables)

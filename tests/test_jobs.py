@@ -94,6 +94,14 @@ def test_stream_upsert_equals_batch_and_batch_is_idempotent(spark, tmp_path):
     assert_same_rows(rows_of_spark(streams.upserted_orders(spark, out)), rows_of_spark(once))
 
 
+def test_a_batch_of_status_changes_writes_only_those(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    m, feed, out = load_parquet(spark, tables), str(tmp_path / "feed"), str(tmp_path / "out")
+    _run_in_two_sittings(feed, _land(table_path(tables, "order_status_updates"), feed, pieces=8), lambda: streams.stream_order_status_upsert(spark, feed, m.orders, out))
+    written = sum(pq.read_metadata(p).num_rows for p in (tmp_path / "out").rglob("*.parquet"))
+    assert written <= m.orders.count() + load_status_updates(spark, tables).count()
+
+
 HOURLY_SQL = """
 SELECT CAST(date_trunc('hour', status_time) AS TIMESTAMP) AS window_start,
        CAST(date_trunc('hour', status_time) + INTERVAL 1 HOUR AS TIMESTAMP) AS window_end,

@@ -11,9 +11,11 @@ differ in few n-grams agree in the partitions without a difference.
   text: two sets at the threshold agree in fewer than two of them with a chance below 1e-10.
 * Many sets may share a signature, through a common passage or as near copies. Neighbours in an order by
   samples of the whole sets, on which similar sets mostly agree, link most near copies at little cost.
-* All sets that sign in such a crowded group are then joined exactly by their rarest n-grams: two similar sets
-  share one among the rarest quarter of either. Where many sets share even those, they first meet the sets made
-  most of common n-grams, such as the original of many copies. Whatever is still apart meets all of them.
+* A set finds all similar ones through its small groups, unless too many of its groups are crowded. Sets that lack
+  small groups are joined by bands of min-hashes. Similar sets share many bands,
+  but sets that only have a passage in common share none, however many they are. Where many sets share a band, each
+  first meets the one that most others resemble, such as the original of many copies. Only what is still apart then
+  meets the rest of its own family, block by block.
 
 Every candidate pair is checked on the texts themselves.
 """
@@ -21,7 +23,6 @@ Every candidate pair is checked on the texts themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +38,19 @@ SHINGLE_WORDS = 5
 SLICE = 80
 #: From this size a set signs only a slice of the domain.
 LARGE = 128
+#: So many signatures of a slice may be in crowded groups before a set can't rely on the others.
+SPARE = 8
 #: Groups of one signature up to this size are compared pair by pair.
 SMALL_GROUP = 32
 #: Larger groups are sorted in one of so many orders; in the first few each set meets the next one.
 ORDERS = 16
 FIRST_ORDERS = 4
-#: So many sets show which n-grams are common. Any order of the n-grams gives the same result.
-SAMPLE_SETS = 5000
-COMMON_GRAMS = 1_000_000
-#: So many sets of each group of common n-grams meet the whole group first.
-HUBS = 4
-#: Characters of text whose sets are sent to all tasks at once.
+#: Two sets with a similarity of 3/4 share fewer than two bands with a chance below 1e-10.
+BANDS = 136
+BAND_ORDERS = 6
+#: Characters of text whose sets one task compares with as many others.
 BLOCK_CHARACTERS = 4_000_000
+MULTIPLIERS = mix(np.arange(1, BANDS * BAND_ORDERS + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 POINTS = mix(np.arange(1, 4 * ORDERS + 1, dtype=np.uint64)).reshape(ORDERS, 4)
 
 
@@ -61,15 +63,17 @@ def sets(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS) -> I
             yield grams[np.r_[True, grams[1:] != grams[:-1]]] if len(grams) else grams
 
 
-def signatures(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of a sorted set for one or two size bands, and a sort key beside each.
+def signatures(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The signatures of a sorted set for one or two size bands, a sort key beside each, and how many it can spare.
+
+    Without that many signatures, whichever they are, it still shares two others with every similar set.
 
     A band starts at a power of two and reaches 8/3 of it, so that two sets with a Jaccard similarity
     of 3/4 or more always share a band. The sort keys hold 16 bits of each of the n-grams that follow four
     points on a ring of all n-grams; two sets agree at a point as often as they are similar.
     """
     size = len(grams)
-    out, band = [grams[:0]], size.bit_length() - 1
+    out, band, spare = [grams[:0]], size.bit_length() - 1, SPARE
     for b in {band, band - 1} if 3 * size < 4 << band and band else {band}:
         base = 1 << b
         parts = base * 2 // 3 if base >= LARGE else base * 5 // 4 + 4
@@ -77,19 +81,24 @@ def signatures(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if base >= LARGE:
             part = part[: np.searchsorted(part, SLICE)]
         if not len(part):
+            spare = 0
             continue
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         content = np.add.reduceat(mix(grams[: len(part)] + np.uint64(b)), starts)
         signs = mix(content * BASE + part[starts])
         # Two similar sets differ in at most a third of the smaller one's n-grams.
-        if base < LARGE and len(starts) <= size // 3:
+        alike = len(starts) - size // 3
+        if base < LARGE and alike <= 0:
             signs = np.concatenate([signs, mix(grams ^ np.uint64(b + 1000))])
+            alike = 3 * size // 4
+        if base < LARGE:
+            spare = min(spare, max(alike - 2, 0))
         out.append(signs)
     signs = np.concatenate(out)
     ring = np.sort(mix(grams ^ BASE))
     found = mix(ring[np.searchsorted(ring, POINTS) % size]) >> np.uint64(48)
     keys = (found << np.arange(48, -1, -16, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-    return signs, keys[signs % np.uint64(ORDERS)]
+    return signs, keys[signs % np.uint64(ORDERS)], spare
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,18 +106,18 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, signs, order = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for grams in sets(*utf8(batch.column("text"))):
             scrambled = mix(grams)
-            both = signatures(grams) if len(grams) else (grams, grams)
+            both = signatures(grams) if len(grams) else (grams, grams, 0)
             signs.append(both[0])
             order.append(both[1])
-            rows.append((len(grams), scrambled.sum(), mix(scrambled + BASE).sum(), len(both[0])))
-        n, key1, key2, lengths = np.array(rows, dtype=np.uint64).reshape(-1, 4).view(np.int64).T
+            rows.append((len(grams), scrambled.sum(), mix(scrambled + BASE).sum(), both[2], len(both[0])))
+        n, key1, key2, spare, lengths = np.array(rows, dtype=np.uint64).reshape(-1, 5).view(np.int64).T
         ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
         lists = [
             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(signs).view(np.int64))),
             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(order).view(np.int64))),
         ]
-        names = ["doc_id", "n_shingles", "key1", "key2", "signs", "samples"]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, (n, key1, key2)), *lists], names=names)
+        names = ["doc_id", "n_shingles", "key1", "key2", "spare", "signs", "samples"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, (n, key1, key2, spare)), *lists], names=names)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -177,51 +186,31 @@ def _links(candidates: DataFrame, texts: DataFrame, percent: int, scratch: Scrat
     return links
 
 
-def _all_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for grams in sets(*utf8(batch.column("text"))):
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], names=["gram"])
-
-
-def _common_grams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that several texts of a sample hold, sorted, and in how many they are."""
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_SETS).select("text")
-    counts = sample.mapInArrow(_all_grams, "gram bigint").groupBy("gram").count().where("count > 1")
-    found = counts.orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).toArrow()
-    grams, count = found["gram"].to_numpy().view(np.uint64), found["count"].to_numpy()
-    order = np.argsort(grams)
-    return grams[order], count[order]
+def bands(grams: np.ndarray) -> np.ndarray:
+    """:data:`BANDS` hashes of a set, each of its least n-gram in :data:`BAND_ORDERS` random orders."""
+    least = np.full(BANDS * BAND_ORDERS, 2**64 - 1, np.uint64)
+    grams = mix(grams)
+    for at in range(0, len(grams), 128):
+        np.minimum(least, (grams[at : at + 128, None] * MULTIPLIERS).min(axis=0), out=least)
+    joined = mix(least).reshape(BANDS, BAND_ORDERS) * MULTIPLIERS[:BAND_ORDERS]
+    return mix(joined.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
-def _rarest(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
-    """The rarest n-grams of each set, so many that a similar set must share one.
-
-    ``rare`` is how many n-grams of the set aren't common.
-    """
-    known, count = common
+def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out, sizes, rare = [np.zeros(0, np.uint64)], [], []
-        for grams in sets(*utf8(batch.column("text"))):
-            often = np.zeros(len(grams), np.int64)
-            if len(known):
-                place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                often = np.where(known[place] == grams, count[place], 0)
-            out.append(grams[np.lexsort((grams, often))][: len(grams) - -(-percent * len(grams) // 100) + 1])
-            sizes.append(len(grams))
-            rare.append(int((often == 0).sum()))
-        row = np.repeat(np.arange(len(sizes)), [len(g) for g in out[1:]])
-        columns = np.concatenate(out).view(np.int64), np.array(sizes, np.int64)[row], np.array(rare, np.int64)[row]
-        own = [batch.column(c).to_numpy()[row] for c in ("doc_id", "component")]
-        names = ["sign", "size", "rare", "doc_id", "component"]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (*columns, *own))], names=names)
+        own = list(sets(*utf8(batch.column("text"))))
+        signs = np.concatenate([np.zeros(0, np.uint64), *map(bands, own)]).view(np.int64)
+        columns = np.array([len(g) for g in own], np.int64), *(batch.column(c).to_numpy() for c in ("doc_id", "component"))
+        columns = [signs, *(np.repeat(c, BANDS) for c in columns)]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["sign", "size", "doc_id", "component"])
 
 
 class Guests:
     """Sets that meet all others: their n-grams, sorted, with the set that has each."""
 
-    def __init__(self, rows: list[tuple[int, int, str]]):
-        self.ids, self.component = np.array([r[:2] for r in rows], dtype=np.int64).T
-        own = list(sets(*utf8(pa.array([r[2] for r in rows], pa.large_string()))))
+    def __init__(self, rows: pa.RecordBatch):
+        self.ids, self.component = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy()
+        own = list(sets(*utf8(rows.column("text"))))
         self.sizes = np.array([len(g) for g in own])
         grams, owner = np.concatenate(own), np.repeat(np.arange(len(own)), self.sizes)
         order = np.argsort(grams, kind="stable")
@@ -258,27 +247,31 @@ def _meet(batches: Iterator[pa.RecordBatch], guests: Guests, percent: int) -> It
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
 
-def _blocks(rows: Iterator[tuple[int, int, str]]) -> Iterator[list[tuple[int, int, str]]]:
-    block, size = [], 0
-    for row in rows:
-        block.append(tuple(row))
-        size += len(row[2])
-        if size >= BLOCK_CHARACTERS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _dealt(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
+    """``rows`` in the block ``own`` that their id falls in, once for each block ``other`` of their family."""
+    each = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+    mine = F.pmod(F.xxhash64("doc_id"), f"{own}s").cast("int").alias(own)
+    return rows.join(blocks, "family").select("family", mine, each, "doc_id", "component", "text")
+
 
+def _links_within(guests: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
+    """Links of ``guests`` with the ``homes`` of their family (both ``family``, ``doc_id``, ``component``, ``text``).
 
-def _links_of(guests: DataFrame, homes: DataFrame, percent: int, scratch: Scratch) -> list[DataFrame]:
-    """Links of ``guests`` with all ``homes`` (both ``doc_id``, ``component``, ``text``), one table for each block of guests."""
-    found = []
-    for block in _blocks(guests.select("doc_id", "component", "text").toLocalIterator()):
-        shared = homes.sparkSession.sparkContext.broadcast(Guests(block))
-        met = homes.mapInArrow(lambda b, guests=shared: _meet(b, guests.value, percent), "a bigint, b bigint")
-        found.append(scratch.save(met))
-        shared.unpersist()
-    return found
+    A task compares one block of guests with one block of homes, so that a family of any size is spread over tasks.
+    """
+    count = lambda rows, name: rows.groupBy("family").agg(F.ceil(F.sum(F.length("text")) / BLOCK_CHARACTERS).cast("int").alias(name))
+    blocks = count(guests, "guests").join(count(homes, "homes"), "family")
+    keys = ["family", "guest", "home"]
+
+    def meet(some: pa.Table, others: pa.Table) -> pa.Table:
+        found = []
+        if len(some) and len(others):
+            found = _meet(others.to_batches(), Guests(some.combine_chunks().to_batches()[0]), percent)
+        return pa.Table.from_batches(found, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    left = _dealt(guests, blocks, "guest", "home").groupBy(*keys)
+    right = _dealt(homes, blocks, "home", "guest").groupBy(*keys)
+    return left.cogroup(right).applyInArrow(meet, "a bigint, b bigint")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -287,36 +280,48 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return both.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _hub_pairs(many: DataFrame) -> DataFrame:
+    """Each set with the one that most others resemble among those that share a band with it.
+
+    ``many`` holds the bands (``sign``) of sets with the number ``n`` of sets that share each.
+    """
+    weights = many.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    hubs = many.join(weights, "doc_id").groupBy("sign").agg(F.max(F.struct("weight", "doc_id", "component")).alias("hub"))
+    best = many.join(hubs, "sign").groupBy("doc_id", "component").agg(F.max("hub").alias("hub"))
+    return best.where("component != hub.component").select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
+
+
 def _join_crowded(texts: DataFrame, components: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``components`` with all links among ``texts`` added; pairs that are in one component already aren't compared."""
     texts = scratch.save(_with_component(texts, components))
-    common = texts.sparkSession.sparkContext.broadcast(_common_grams(texts))
-    kinds = "sign bigint, size bigint, rare bigint, doc_id bigint, component bigint"
-    rarest = scratch.save(texts.mapInArrow(lambda b: _rarest(b, common.value, percent), kinds))
-    groups = rarest.groupBy("sign").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    groups = scratch.save(groups.where("low < high").select("sign", "n"))
-    mixed = scratch.save(rarest.join(groups, "sign"))
+    banded = scratch.save(texts.mapInArrow(_band_rows, "sign bigint, size bigint, doc_id bigint, component bigint"))
+    groups = banded.groupBy("sign").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = scratch.save(banded.join(groups.where("low < high").select("sign", "n"), "sign"))
+    scratch.drop(banded)
     few = F.col("n") <= SMALL_GROUP
-    pairs = _pairs(mixed.where(few), apart=True).select("a", "b")
-    links = [components.select(F.col("node").alias("a"), F.col("component").alias("b")), _links(pairs, texts.select("doc_id", "text"), percent, scratch)]
-
     many = mixed.where(~few)
-    homes = scratch.save(_among(texts, many, scratch))
-    hubs = many.groupBy("sign", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(F.min(F.struct("rare", "doc_id")).alias("hub"))
-    hubs = _among(homes, hubs.select("hub.doc_id"), scratch)
-    links += _links_of(hubs, homes, percent, scratch)
-    components = connected_components(reduce(DataFrame.union, links), scratch)
+    pairs = _pairs(mixed.where(few), apart=True).groupBy("a", "b").count().where("count > 1").select("a", "b")
+    links = _links(pairs.union(_hub_pairs(many)), texts.select("doc_id", "text"), percent, scratch)
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(known.union(links), scratch)
 
     # Of two sets in different components at least one is outside the largest component of a group that both are in.
     many = scratch.save(_with_component(many.select("sign", "doc_id"), components))
-    largest = many.groupBy("sign", "component").count().groupBy("sign").agg(F.max(F.struct("count", "component")).alias("most"))
-    apart = many.join(largest, "sign").where("component != most.component")
-    homes = scratch.save(_with_component(homes.drop("component"), components))
-    links = _links_of(_among(homes, apart, scratch), homes, percent, scratch)
-    if not links:
+    sizes = many.groupBy("sign", "component").count().groupBy("sign")
+    largest = sizes.agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
+    many = scratch.save(many.join(largest.select("sign", F.col("most.component").alias("most")), "sign"))
+    if many.isEmpty():
         return components
+    # Groups with a set in common are one family; sets of different families share no group.
+    first = many.groupBy("sign").agg(F.min("doc_id").alias("b"))
+    families = connected_components(many.join(first, "sign").select(F.col("doc_id").alias("a"), "b"), scratch)
+    families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    homes = _with_component(_among(texts.select("doc_id", "text"), many, scratch), components)
+    homes = scratch.save(homes.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id")))
+    guests = scratch.save(_among(homes, many.where("component != most"), scratch))
+    links = _links_within(guests, homes, percent)
     known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(reduce(DataFrame.union, links, known), scratch)
+    return connected_components(known.union(links), scratch)
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -334,7 +339,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     table = scratch.save(
         texts.mapInArrow(
             _set_rows,
-            "doc_id bigint, n_shingles bigint, key1 bigint, key2 bigint, signs array<bigint>, samples array<bigint>",
+            "doc_id bigint, n_shingles bigint, key1 bigint, key2 bigint, spare bigint, signs array<bigint>, samples array<bigint>",
         )
     )
     if not table.groupBy("doc_id").count().where("count > 1").isEmpty():
@@ -362,7 +367,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     some = crowded.where(F.pmod("sign", F.lit(ORDERS)) < FIRST_ORDERS)
     links = _links(pairs.union(_neighbours(some)), texts, percent, scratch)
     joined = connected_components(links, scratch)
-    joined = _join_crowded(_among(texts, crowded, scratch), joined, percent, scratch)
+    # A set that has more small groups than it needs was compared with all similar ones there.
+    lacking = crowded.groupBy("doc_id").count().join(table.select("doc_id", "spare").distinct(), "doc_id").where("count > spare")
+    joined = _join_crowded(_among(texts, lacking, scratch), joined, percent, scratch)
 
     groups = first.join(joined.withColumnRenamed("node", "first"), "first", "left")
     groups = groups.select(*equal, F.coalesce("component", "first").alias("component_id"))

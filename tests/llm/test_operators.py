@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm import chat, html_text, packing, token_counts
+from marketlens.llm import chat, html_text, ngram_join, packing, token_counts
 from marketlens.llm.chunk_dedup import remove_repeated_passages
 from marketlens.llm.components import connected_components
 from marketlens.llm.decontamination import find_benchmark_passages
@@ -126,6 +126,18 @@ def test_pairs_with_little_in_common_but_a_common_passage_are_found(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_a_common_passage_alone_needs_no_further_join(spark, monkeypatch):
+    """Long texts that share a passage but little else find similar ones without meeting all others with the passage."""
+    rng, further = random.Random(17), []
+    passage, join = prose(rng, 30), ngram_join._join_crowded
+    monkeypatch.setattr(ngram_join, "_join_crowded", lambda texts, *rest: further.append(texts.count()) or join(texts, *rest))
+    rows = [(k, f"{prose(rng, 150)} {passage} {prose(rng, 150)}") for k in range(200)]
+    rows.append((200, rows[7][1] + " " + prose(rng, 60)))
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {k: k for k in range(200)} | {200: 7}
+    assert further == [0]
+
+
 def test_passages_are_removed_from_later_documents_only(spark):
     rng = random.Random(2)
     passage = prose(rng, 80)

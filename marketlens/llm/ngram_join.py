@@ -13,7 +13,9 @@ differ in few n-grams agree in the partitions without a difference.
   samples of the whole sets, on which similar sets mostly agree, link most near copies at little cost.
 * A set finds all similar ones through its small groups, unless too many of its groups are crowded. Sets that lack
   small groups are joined by bands of min-hashes. Similar sets share many bands,
-  but sets that only have a passage in common share none, however many they are. Where many sets share a band, each
+  but sets that only have a passage in common share none, however many they are. N-grams that no other such set has
+  bound what a set can share: most copies with too many edits are ruled out by a count, without meeting any other.
+  Where many sets share a band, each
   first meets the one that most others resemble, such as the original of many copies. Only what is still apart then
   meets the rest of its own family, block by block.
 
@@ -196,13 +198,37 @@ def bands(grams: np.ndarray) -> np.ndarray:
     return mix(joined.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
-def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = list(sets(*utf8(batch.column("text"))))
-        signs = np.concatenate([np.zeros(0, np.uint64), *map(bands, own)]).view(np.int64)
-        columns = np.array([len(g) for g in own], np.int64), *(batch.column(c).to_numpy() for c in ("doc_id", "component"))
-        columns = [signs, *(np.repeat(c, BANDS) for c in columns)]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["sign", "size", "doc_id", "component"])
+        grams = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
+        ids = np.repeat(batch.column("doc_id").to_numpy(), [len(g) for g in own])
+        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(ids)], names=["gram", "doc_id"])
+
+
+def _with_alone(texts: DataFrame) -> DataFrame:
+    """``texts`` with the number ``alone`` of n-grams that no other of them has."""
+    grams = texts.select("doc_id", "text").mapInArrow(_gram_rows, "gram bigint, doc_id bigint")
+    once = grams.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    alone = once.groupBy("doc_id").agg(F.count("*").alias("alone"))
+    return texts.join(alone, "doc_id", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+
+
+def _band_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The bands of each set that may be similar to another, with the largest size ``reach`` that the other can have.
+
+    Two similar sets share at least percent / (100 + percent) of the sum of their sizes, and none of the n-grams that
+    only one of them has.
+    """
+    for batch in batches:
+        own = list(sets(*utf8(batch.column("text"))))
+        size = np.array([len(g) for g in own], np.int64)
+        common = size - batch.column("alone").to_numpy()
+        may = np.flatnonzero(100 * common >= percent * size)
+        signs = np.concatenate([np.zeros(0, np.uint64), *(bands(own[k]) for k in may)]).view(np.int64)
+        columns = size, (100 + percent) * common // percent - size, *(batch.column(c).to_numpy() for c in ("doc_id", "component"))
+        columns = [signs, *(np.repeat(c[may], BANDS) for c in columns)]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["sign", "size", "reach", "doc_id", "component"])
 
 
 class Guests:
@@ -280,24 +306,35 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return both.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _mixed(rows: DataFrame) -> DataFrame:
+    """The ``rows`` of those signatures that sets of different components share."""
+    by_sign = Window.partitionBy("sign")
+    both = rows.withColumn("low", F.min("component").over(by_sign)).withColumn("high", F.max("component").over(by_sign))
+    return both.where("low < high").drop("low", "high")
+
+
 def _hub_pairs(many: DataFrame) -> DataFrame:
     """Each set with the one that most others resemble among those that share a band with it.
 
     ``many`` holds the bands (``sign``) of sets with the number ``n`` of sets that share each.
     """
-    weights = many.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    hubs = many.join(weights, "doc_id").groupBy("sign").agg(F.max(F.struct("weight", "doc_id", "component")).alias("hub"))
-    best = many.join(hubs, "sign").groupBy("doc_id", "component").agg(F.max("hub").alias("hub"))
+    weighed = many.withColumn("weight", F.sum("n").over(Window.partitionBy("doc_id")))
+    hubs = weighed.withColumn("hub", F.max(F.struct("weight", "doc_id", "component")).over(Window.partitionBy("sign")))
+    best = hubs.groupBy("doc_id", "component").agg(F.max("hub").alias("hub"))
     return best.where("component != hub.component").select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
 
 
 def _join_crowded(texts: DataFrame, components: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``components`` with all links among ``texts`` added; pairs that are in one component already aren't compared."""
     texts = scratch.save(_with_component(texts, components))
-    banded = scratch.save(texts.mapInArrow(_band_rows, "sign bigint, size bigint, doc_id bigint, component bigint"))
-    groups = banded.groupBy("sign").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = scratch.save(banded.join(groups.where("low < high").select("sign", "n"), "sign"))
-    scratch.drop(banded)
+    banded = _with_alone(texts).mapInArrow(
+        lambda batches: _band_rows(batches, percent), "sign bigint, size bigint, reach bigint, doc_id bigint, component bigint"
+    )
+    by_sign = Window.partitionBy("sign")
+    near = banded.withColumn("least", F.min("size").over(by_sign)).where("least <= reach")
+    mixed = scratch.save(_mixed(near).withColumn("n", F.count("*").over(by_sign)).drop("least", "reach"))
+    if mixed.isEmpty():
+        return components
     few = F.col("n") <= SMALL_GROUP
     many = mixed.where(~few)
     pairs = _pairs(mixed.where(few), apart=True).groupBy("a", "b").count().where("count > 1").select("a", "b")
@@ -306,15 +343,14 @@ def _join_crowded(texts: DataFrame, components: DataFrame, percent: int, scratch
     components = connected_components(known.union(links), scratch)
 
     # Of two sets in different components at least one is outside the largest component of a group that both are in.
-    many = scratch.save(_with_component(many.select("sign", "doc_id"), components))
-    sizes = many.groupBy("sign", "component").count().groupBy("sign")
-    largest = sizes.agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
-    many = scratch.save(many.join(largest.select("sign", F.col("most.component").alias("most")), "sign"))
+    many = _mixed(_with_component(many.select("sign", "doc_id"), components))
+    many = many.withColumn("count", F.count("*").over(Window.partitionBy("sign", "component")))
+    many = many.withColumn("most", F.max(F.struct("count", "component")).over(by_sign)["component"])
+    many = scratch.save(many.withColumn("first", F.min("doc_id").over(by_sign)).drop("count"))
     if many.isEmpty():
         return components
     # Groups with a set in common are one family; sets of different families share no group.
-    first = many.groupBy("sign").agg(F.min("doc_id").alias("b"))
-    families = connected_components(many.join(first, "sign").select(F.col("doc_id").alias("a"), "b"), scratch)
+    families = connected_components(many.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), scratch)
     families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     homes = _with_component(_among(texts.select("doc_id", "text"), many, scratch), components)
     homes = scratch.save(homes.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id")))

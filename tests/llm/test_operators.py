@@ -138,6 +138,23 @@ def test_a_common_passage_alone_needs_no_further_join(spark, monkeypatch):
     assert further == [0]
 
 
+def test_copies_with_too_many_edits_meet_no_others(spark, monkeypatch):
+    """Of 300 copies of a text each has eight words of its own, so a count of its n-grams shows that it is like no other."""
+    rng, met = random.Random(23), []
+    within = ngram_join._links_within
+    monkeypatch.setattr(ngram_join, "_links_within", lambda guests, *rest: met.append(guests.count()) or within(guests, *rest))
+    words, rows = prose(rng, 200).split(), []
+    for k in range(300):
+        copy = list(words)
+        for part in range(8):
+            copy[25 * part + rng.randrange(5, 20)] = f"{prose(rng, 1)}{k}"
+        rows.append((k, " ".join(copy)))
+    rows += [(300 + k, f"{rows[k][1]} {prose(rng, 9)}") for k in range(3)]
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {k: k % 300 for k, _ in rows}
+    assert sum(met) <= 6
+
+
 def test_passages_are_removed_from_later_documents_only(spark):
     rng = random.Random(2)
     passage = prose(rng, 80)
